@@ -512,3 +512,66 @@ def payload_drift(spark: SparkSession, root: str) -> DataFrame:
              .otherwise("values_differ"))
     return (stored.join(fresh, "block_hash", "left")
             .select("block_hash", "payload_hex", state.alias("state"), "fresh_inputs"))
+
+
+# --- Block trees ------------------------------------------------------------
+
+def _tree(spark: SparkSession, root: str):
+    """Distinct blocks with work, their ancestry and each tree's best tip."""
+    from blockframes.operators import chaintree
+    from blockframes.session import cut_lineage
+    blocks = cut_lineage(_chain(spark, root).blocks.select(
+        "block_hash", "prev_block_hash", "time",
+        compact_target("bits")["work"].alias("work")))
+    state = chaintree.ancestry(blocks)
+    tips = chaintree.best_tips(state, blocks)
+    return blocks, state, tips
+
+
+def chain_heights(spark: SparkSession, root: str) -> DataFrame:
+    """Height of every distinct block above the root its parent links reach."""
+    from blockframes.operators import chaintree
+    state = chaintree.ancestry(_chain(spark, root).blocks, work=None)
+    return state.select(hex_str("block_hash").alias("block_hash"), "height",
+                        hex_str("root_hash").alias("root_hash"))
+
+
+def _best_chain_nodes(spark: SparkSession, root: str):
+    from blockframes.operators import chaintree
+    blocks, state, tips = _tree(spark, root)
+    jumps = chaintree.jump_tables(blocks)
+    on_chain = chaintree.path_to_root(tips.select(F.col("tip").alias("node")), jumps)
+    return blocks, state, tips, jumps, on_chain
+
+
+def best_chain(spark: SparkSession, root: str) -> DataFrame:
+    """The blocks from each tree's root to its best tip (most accumulated work)."""
+    _, state, _, _, on_chain = _best_chain_nodes(spark, root)
+    return (state.join(on_chain.withColumnRenamed("node", "block_hash"), "block_hash")
+            .select(hex_str("block_hash").alias("block_hash"),
+                    hex_str("root_hash").alias("root_hash"), "height", "chainwork"))
+
+
+def stale_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks off their tree's best chain, with the best-chain block they branch from."""
+    from blockframes.operators import chaintree
+    _, state, _, jumps, on_chain = _best_chain_nodes(spark, root)
+    off = state.select(F.col("block_hash").alias("node")).join(on_chain, "node", "left_anti")
+    forks = chaintree.nearest_marked_ancestor(off, jumps, on_chain)
+    heights = state.select(F.col("block_hash").alias("fork"), F.col("height").alias("fork_height"))
+    return (forks.join(state.withColumnRenamed("block_hash", "node"), "node")
+            .join(heights, "fork")
+            .select(hex_str("node").alias("block_hash"), "height",
+                    hex_str("fork").alias("fork_hash"),
+                    (F.col("height") - F.col("fork_height")).alias("branch_length")))
+
+
+def chain_tips(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks no other block names as parent, with height, chainwork and best-tip flag."""
+    blocks, state, tips = _tree(spark, root)
+    parents = blocks.select(F.col("prev_block_hash").alias("block_hash"))
+    best = tips.select(F.col("tip").alias("block_hash"), F.lit(True).alias("is_best"))
+    return (state.join(parents, "block_hash", "left_anti")
+            .join(best, "block_hash", "left")
+            .select(hex_str("block_hash").alias("block_hash"), "height", "chainwork",
+                    F.coalesce("is_best", F.lit(False)).alias("is_best")))

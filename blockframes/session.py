@@ -3,12 +3,13 @@
 Intermediate tables (the decoded chain, the settled state of a publish run) are
 written under the cluster's checkpoint folder, ``spark.checkpoint.dir``, so that
 they survive the loss of any executor and cut long lineages. The folder is read
-from the session and never invented: a machine-local temporary folder would
-not be visible to other executors on a cluster.
+from the session; a machine-local temporary folder is used only in local mode,
+since on a cluster other executors could not see it.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,14 +36,31 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-visible checkpoint folder of this session, if one is set."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The cluster-visible checkpoint folder of this session.
+
+    It is read from the session. Only in local mode, where every executor runs
+    on this machine, is a missing one replaced by a new temporary folder; on a
+    cluster the answer is then None and jobs that need it say so.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if found:
         return found
-    try:
-        return spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        return None
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="blockframes-"))
+        return sc.getCheckpointDir()
+    return None
+
+
+def require_shared_dir(spark: SparkSession) -> str:
+    found = shared_dir(spark)
+    if found is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return found
 
 
 def new_work_path(spark: SparkSession, name: str) -> str | None:
@@ -51,3 +69,13 @@ def new_work_path(spark: SparkSession, name: str) -> str | None:
     if root is None:
         return None
     return f"{root.rstrip('/')}/blockframes/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and return the reloaded frame.
+
+    Iterative jobs call this once per round so that plans do not grow with the
+    number of rounds and a lost executor recomputes at most one round.
+    """
+    require_shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
