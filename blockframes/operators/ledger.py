@@ -55,12 +55,13 @@ def resolved_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Non-coinbase inputs whose outpoint exists, with the value and creation time.
 
     Columns: ``block_hash, time, tx_index, txid, input_index, prev_txid,
-    prev_index, value, created_time``.
+    prev_index, value, prev_script, created_time``.
     """
     points = (outpoints(outputs)
               .select(F.col("txid").alias("prev_txid"),
                       F.col("output_index").cast("bigint").alias("prev_index"),
-                      "value", F.col("first_time").alias("created_time")))
+                      "value", F.col("script").alias("prev_script"),
+                      F.col("first_time").alias("created_time")))
     return (inputs.where(~is_coinbase_input())
             .select("block_hash", "time", "tx_index", "txid", "input_index",
                     "prev_txid", "prev_index")

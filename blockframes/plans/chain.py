@@ -19,6 +19,7 @@ frames stay lazy and each report decodes again; the results are the same.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,16 +74,24 @@ def flat_transactions(nested: DataFrame) -> DataFrame:
 
 def chain_from_raw(spark: SparkSession, raw_blocks: DataFrame,
                    materialize: bool = True) -> Chain:
-    """Decode ``source, raw`` rows into a :class:`Chain`."""
+    """Decode ``source, raw`` rows into a :class:`Chain`.
+
+    The four flat tables depend only on the distinct blocks, so their writes
+    are submitted as concurrent Spark jobs and share the cluster.
+    """
     records = _materialize(spark, decode_records(raw_blocks), "records", materialize)
     nested = _materialize(spark, tables.distinct_blocks(records), "nested-blocks", materialize)
-    return Chain(
-        records=records,
-        blocks=_materialize(spark, flat_blocks(nested), "blocks", materialize),
-        transactions=_materialize(spark, flat_transactions(nested), "transactions", materialize),
-        inputs=_materialize(spark, tables.tx_inputs(nested), "inputs", materialize),
-        outputs=_materialize(spark, tables.tx_outputs(nested), "outputs", materialize),
-    )
+    flat = {
+        "blocks": flat_blocks(nested),
+        "transactions": flat_transactions(nested),
+        "inputs": tables.tx_inputs(nested),
+        "outputs": tables.tx_outputs(nested),
+    }
+    with ThreadPoolExecutor(max_workers=len(flat)) as pool:
+        done = {name: pool.submit(_materialize, spark, df, name, materialize)
+                for name, df in flat.items()}
+        written = {name: f.result() for name, f in done.items()}
+    return Chain(records=records, **written)
 
 
 def open_chain(spark: SparkSession, root: str, sources: tuple[str, ...] = ARCHIVES) -> Chain:

@@ -54,16 +54,16 @@ class InputValuesResult:
     malformed_records: int
 
 
-def run_input_values(spark: SparkSession, raw_blocks: DataFrame, out_dir: str,
+def run_input_values(spark: SparkSession, chain: Chain, out_dir: str,
                      fmt: str = "parquet") -> InputValuesResult:
     """Value each input of each distinct valid block and write per-block payloads.
 
     Writes ``<out_dir>/txout-values-by-block`` (``block_hash, payload``; Parquet,
     or a ``Text``/``BytesWritable`` SequenceFile with ``fmt='sequencefile'``) and
     ``<out_dir>/input-status`` (one row per input with its status). Malformed
-    records are dropped and counted.
+    records are dropped and counted. ``chain`` comes from :func:`chain_from_raw`
+    over any archive input, or :func:`open_chain` over a warehouse folder.
     """
-    chain = chain_from_raw(spark, raw_blocks)
     values = spends.input_values(chain.inputs, chain.outputs)
     status_path = f"{out_dir}/input-status"
     values.select(hex_str("block_hash").alias("block_hash"), "tx_index", "input_index",
@@ -83,20 +83,19 @@ def run_input_values(spark: SparkSession, raw_blocks: DataFrame, out_dir: str,
 def job_input_values(spark: SparkSession, root: str) -> DataFrame:
     """Both archives as one input → one packed 8-byte vector per distinct block."""
     out = _new_dir(spark, "input-values")
-    result = run_input_values(spark, Warehouse(spark, root).raw_blocks(), out)
+    result = run_input_values(spark, open_chain(spark, root), out)
     return payloads_display(result.payloads)
 
 
 # --- The grouped method, kept for compatibility -----------------------------
 
-def run_input_values_grouped(spark: SparkSession, raw_blocks: DataFrame,
+def run_input_values_grouped(spark: SparkSession, chain: Chain,
                              out_dir: str | None = None) -> DataFrame:
     """Per-block vectors as the grouped method builds them, repeats and all.
 
     Returns ``block_hash, n_entries, payload_hex``; blocks left without entries
     have no row. With ``out_dir``, writes ``block_hash, payload`` there.
     """
-    chain = chain_from_raw(spark, raw_blocks)
     txs = tables.transactions(tables.valid_records(chain.records))
     entries = spends.grouped_input_values(spends.outpoint_events(txs))
     packed = packed_payloads(block_vectors(entries))
@@ -112,7 +111,7 @@ def run_input_values_grouped(spark: SparkSession, raw_blocks: DataFrame,
 def job_input_values_grouped(spark: SparkSession, root: str) -> DataFrame:
     """The grouped method over both archives, including its dropped and invented entries."""
     out = _new_dir(spark, "input-values-grouped")
-    return run_input_values_grouped(spark, Warehouse(spark, root).raw_blocks(), out)
+    return run_input_values_grouped(spark, open_chain(spark, root), out)
 
 
 # --- Summaries and text reports ---------------------------------------------
@@ -176,17 +175,18 @@ def job_rebalance(spark: SparkSession, root: str) -> DataFrame:
 # --- Decoding into tables ---------------------------------------------------
 
 def run_decode_archive(spark: SparkSession, raw_blocks: DataFrame, out_dir: str,
-                       on_error: str = "drop") -> Chain:
+                       on_error: str = "drop", chain: Chain | None = None) -> Chain:
     """Decode archives into header, transaction, input and output tables.
 
     Writes ``block_headers`` (every record with a header), ``transactions``,
     ``tx_inputs`` and ``tx_outputs`` (of distinct valid blocks), and
     ``quarantine`` (each invalid record's source, bytes and reason). With
     ``on_error='fail'`` the job stops at the first invalid record instead.
+    A ``chain`` already decoded from ``raw_blocks`` is reused.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    chain = chain_from_raw(spark, raw_blocks)
+    chain = chain or chain_from_raw(spark, raw_blocks)
     if on_error == "fail":
         chain.records.select(F.when(~F.col("valid"), F.raise_error(F.concat(
             F.lit("invalid block record: "), F.col("reason"))))).write.format("noop").mode(
@@ -211,7 +211,7 @@ def decode_summary(chain: Chain) -> DataFrame:
 def job_decode_archive(spark: SparkSession, root: str) -> DataFrame:
     """Decode both archives once into tables; one summary row per distinct block."""
     chain = run_decode_archive(spark, Warehouse(spark, root).raw_blocks(),
-                               _new_dir(spark, "decoded"))
+                               _new_dir(spark, "decoded"), chain=open_chain(spark, root))
     return decode_summary(chain)
 
 

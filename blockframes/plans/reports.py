@@ -575,3 +575,126 @@ def chain_tips(spark: SparkSession, root: str) -> DataFrame:
             .join(best, "block_hash", "left")
             .select(hex_str("block_hash").alias("block_hash"), "height", "chainwork",
                     F.coalesce("is_best", F.lit(False)).alias("is_best")))
+
+
+# --- Spend graphs -----------------------------------------------------------
+
+def _co_spent_scripts(chain: Chain) -> DataFrame:
+    """``txid, script``: scripts of the outputs each non-first transaction spends."""
+    r = ledger.resolved_inputs(chain.inputs.where(F.col("tx_index") > 0), chain.outputs)
+    return r.select("txid", F.col("prev_script").alias("script")).distinct()
+
+
+def _clusters(chain: Chain) -> DataFrame:
+    """``script, cluster_id`` (binary) for every script some transaction spends."""
+    from blockframes.operators.graph import connected_components
+    spent = _co_spent_scripts(chain)
+    # A star per transaction links its scripts without listing every pair.
+    hub = spent.groupBy("txid").agg(F.min("script").alias("hub"))
+    edges = spent.join(hub, "txid").select(F.col("script").alias("src"), F.col("hub").alias("dst"))
+    cc = connected_components(spent.select(F.col("script").alias("node")), edges)
+    return cc.select(F.col("node").alias("script"), F.col("component").alias("cluster_id"))
+
+
+def script_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Scripts spent together in one transaction, grouped transitively as likely one owner."""
+    cc = _clusters(_chain(spark, root))
+    sizes = cc.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return cc.join(sizes, "cluster_id").select(
+        hex_str("script").alias("script"), hex_str("cluster_id").alias("cluster_id"),
+        "cluster_size")
+
+
+def cluster_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Unspent value per ownership cluster; a never-spent script is its own cluster."""
+    chain = _chain(spark, root)
+    utxo = ledger.unspent(chain.outputs, chain.inputs)
+    owned = (utxo.join(_clusters(chain), "script", "left")
+             .withColumn("cluster_id", F.coalesce("cluster_id", "script")))
+    per_script = owned.groupBy("cluster_id", "script").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("v"))
+    return (per_script.groupBy("cluster_id")
+            .agg(F.count(F.lit(1)).alias("n_scripts"), F.sum("n").alias("n_unspent"),
+                 F.sum("v").alias("balance"))
+            .withColumn("cluster_id", hex_str("cluster_id")))
+
+
+def _most_paid_script(points: DataFrame):
+    return (points.groupBy("script").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.col("n").desc(), F.col("script").asc()).limit(1)
+            .select("script"))
+
+
+def taint_reach(spark: SparkSession, root: str, script_hex: str | None = None) -> DataFrame:
+    """Transactions reached by following value forward from those that paid a script.
+
+    ``script_hex`` defaults to the script paid by the most outputs (ties to the
+    smallest). Seeds have hops 0 and ``seed_value``, what they paid to it.
+    """
+    from blockframes.operators.graph import shortest_hops
+    chain = _chain(spark, root)
+    points = ledger.outpoints(chain.outputs)
+    target = (_most_paid_script(points) if script_hex is None else
+              spark.range(1).select(F.unhex(F.lit(script_hex)).alias("script")))
+    paid = points.join(target, "script")
+    seeds = paid.groupBy("txid").agg(F.sum("value").alias("seed_value"))
+    r = ledger.resolved_inputs(chain.inputs, chain.outputs)
+    edges = r.select(F.col("prev_txid").alias("src"), F.col("txid").alias("dst"))
+    hops = shortest_hops(seeds.select(F.col("txid").alias("node")), edges)
+    return (hops.join(seeds.withColumnRenamed("txid", "node"), "node", "left")
+            .select(hex_str("node").alias("txid"), "hops",
+                    F.when(F.col("hops") == 0, F.col("seed_value")).alias("seed_value")))
+
+
+def script_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of locking scripts over the graph of value flowing between them."""
+    from blockframes.operators.graph import pagerank
+    chain = _chain(spark, root)
+    nodes = chain.outputs.select(F.col("script").alias("node"))
+    spent = _co_spent_scripts(chain).withColumnRenamed("script", "src")
+    paid = (chain.outputs.where(F.col("tx_index") > 0)
+            .select("txid", F.col("script").alias("dst")).distinct())
+    # The graph is defined by its distinct (payer, payee) pairs; they are its edges.
+    edges = spent.join(paid, "txid").select("src", "dst")
+    ranks = pagerank(nodes, edges)
+    return ranks.select(hex_str("node").alias("script"), "rank")
+
+
+def spend_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction, the longest chain of parents inside its own block (depth >= 1)."""
+    import pandas as pd
+    chain = _chain(spark, root)
+    parents = (chain.inputs.select("block_hash", F.col("tx_index").alias("child"),
+                                   F.col("prev_txid").alias("txid"),
+                                   F.col("prev_index").alias("output_index"))
+               .join(chain.outputs.select("block_hash", "txid",
+                                          F.col("output_index").cast("bigint"),
+                                          F.col("tx_index").alias("parent")),
+                     ["block_hash", "txid", "output_index"])
+               .select("block_hash", "child", "parent").distinct())
+
+    def depths(pdf: pd.DataFrame) -> pd.DataFrame:
+        up: dict[int, list[int]] = {}
+        for c, p in zip(pdf["child"], pdf["parent"]):
+            up.setdefault(int(c), []).append(int(p))
+        memo: dict[int, int] = {}
+        for start in up:
+            stack = [start]
+            while stack:
+                node = stack[-1]
+                todo = [p for p in up.get(node, []) if p not in memo and p in up]
+                if todo:
+                    stack.extend(todo)
+                    continue
+                stack.pop()
+                memo[node] = 1 + max((memo.get(p, 0) for p in up.get(node, [])), default=-1)
+        return pd.DataFrame({"block_hash": [pdf["block_hash"].iloc[0]] * len(memo),
+                             "tx_index": list(memo), "depth": list(memo.values())})
+
+    # One group per block, bounded by that block's transactions.
+    d = parents.groupBy("block_hash").applyInPandas(
+        depths, "block_hash binary, tx_index int, depth bigint")
+    txids = chain.transactions.select("block_hash", "tx_index", "txid")
+    return (d.where(F.col("depth") >= 1).join(txids, ["block_hash", "tx_index"])
+            .select(hex_str("block_hash").alias("block_hash"), "tx_index",
+                    hex_str("txid").alias("txid"), "depth"))
