@@ -698,3 +698,50 @@ def spend_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     return (d.where(F.col("depth") >= 1).join(txids, ["block_hash", "tx_index"])
             .select(hex_str("block_hash").alias("block_hash"), "tx_index",
                     hex_str("txid").alias("txid"), "depth"))
+
+
+# --- Approximate summaries --------------------------------------------------
+
+def approx_distinct_scripts_daily(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Per UTC day: estimated distinct output scripts (HLL sketch) and exact outputs."""
+    outs = _chain(spark, root).outputs
+    return (outs.groupBy(epoch_day("time").alias("day"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("script", lg_k)).alias("approx_scripts"),
+                 F.count(F.lit(1)).alias("n_outputs")))
+
+
+def approx_value_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per month: median, 90th and 99th percentile output value (rank error 1/accuracy)."""
+    outs = _chain(spark, root).outputs
+    q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
+    return (outs.groupBy(epoch_month("time").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_outputs"), q.alias("q"))
+            .select("month", "n_outputs", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def approx_heavy_scripts(spark: SparkSession, root: str, share: float = 0.01,
+                         k: int = 2000) -> DataFrame:
+    """Scripts receiving at least ``share`` of all outputs, from Misra–Gries summaries.
+
+    Counts are low by at most ``N / (k + 1)``; a script is reported when its
+    estimate reaches ``share - 2.5 / (k + 1)`` of N, which keeps every script at
+    ``share`` and drops every script under half of it for ``k >= 500``.
+    """
+    from blockframes.operators.sketches import heavy_hitters
+    outs = _chain(spark, root).outputs
+    total = outs.select(F.count(F.lit(1))).scalar()
+    cutoff = share - 2.5 / (k + 1)
+    return (heavy_hitters(outs, "script", k)
+            .where(F.col("count") >= total * cutoff)
+            .select(hex_str("item").alias("script"), F.col("count").alias("approx_outputs")))
+
+
+def approx_block_membership(spark: SparkSession, root: str, fpp: float = 1e-4) -> DataFrame:
+    """Payload keys tested against a Bloom filter of archive block hashes."""
+    from blockframes.operators.sketches import bloom_filter, bloom_size, might_contain
+    blocks = _chain(spark, root).blocks.select(hex_str("block_hash").alias("key"))
+    m, k = bloom_size(blocks.count(), fpp)
+    bloom = bloom_filter(blocks, "key", m, k)
+    keys = _payloads(spark, root).select(F.col("block_hash").alias("key")).distinct()
+    return might_contain(keys, "key", bloom, m, k).withColumnRenamed("key", "block_hash")
