@@ -246,11 +246,20 @@ def run_publish_resume(spark: SparkSession, payloads: DataFrame, inventory: Data
     """Finish a publish run that stopped partway, from the store's current state.
 
     No progress log is needed: objects already written carry the payload's
-    digest and are skipped. Returns the final state of every published key:
-    ``object_key, md5, size``.
+    digest and are skipped. Returns this run's plan (``action`` per key).
     """
-    plan = run_publish(spark, payloads, store_listing(spark, inventory, store_root), store_root)
-    return plan.where(F.col("action") != "conflict").select("object_key", "md5", "size")
+    return run_publish(spark, payloads, store_listing(spark, inventory, store_root), store_root)
+
+
+def stored_state(spark: SparkSession, payloads: DataFrame, inventory: DataFrame | None,
+                 store_root: str) -> DataFrame:
+    """``object_key, md5, size`` as stored now, for every key with a single payload."""
+    keys = (pub.object_manifest(payloads).groupBy("object_key")
+            .agg(F.count_distinct("md5").alias("n")).where(F.col("n") == 1)
+            .select("object_key"))
+    now = store_listing(spark, inventory, store_root)
+    return keys.join(now, "object_key", "left").select(
+        "object_key", F.col("etag").alias("md5"), "size")
 
 
 # --- Folding in a later crawl -----------------------------------------------

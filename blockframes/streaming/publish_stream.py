@@ -36,7 +36,8 @@ def stream_publish(spark: SparkSession, payloads: DataFrame, listing: DataFrame,
                    .unionByName(seen.select("object_key", "md5")).distinct())
         conflicts = (digests.groupBy("object_key").agg(F.count(F.lit(1)).alias("n"))
                      .where(F.col("n") > 1).select("object_key"))
-        stored = (listing.join(written.select("object_key"), "object_key", "left_anti")
+        stored = (listing.select("object_key", "etag")
+                  .join(written.select("object_key"), "object_key", "left_anti")
                   .unionByName(written.select("object_key", F.col("md5").alias("etag"))))
         todo = (manifest.dropDuplicates(["object_key", "md5"])
                 .join(conflicts, "object_key", "left_anti")
