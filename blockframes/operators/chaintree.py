@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from blockframes.session import cut_lineage
 
+class CycleError(ValueError):
+    """Parent links form a cycle, so some blocks have no root."""
+
 
 def parent_links(blocks: DataFrame) -> DataFrame:
     """``node, parent`` (null for roots) over distinct blocks."""
@@ -52,7 +55,14 @@ def ancestry(blocks: DataFrame, work: str | None = "work") -> DataFrame:
     state = cut_lineage(links.join(w, "node").select(
         "node", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("n"),
         "w", F.col("node").alias("top")))
-    while state.where(F.col("anc").isNotNull()).limit(1).count() > 0:
+    total = state.count()
+    while True:
+        # A path cannot hold more blocks than exist; longer segments mean a cycle.
+        moving_rows, longest = state.agg(F.count("anc"), F.max("n")).first()
+        if longest > total:
+            raise CycleError("parent links form a cycle")
+        if moving_rows == 0:
+            break
         nxt = state.select(F.col("node").alias("anc"), F.col("anc").alias("a_anc"),
                            F.col("n").alias("a_n"), F.col("w").alias("a_w"),
                            F.col("top").alias("a_top"))
@@ -73,8 +83,11 @@ def jump_tables(blocks: DataFrame) -> list[DataFrame]:
     """
     j = cut_lineage(parent_links(blocks).where(F.col("parent").isNotNull())
                     .select("node", F.col("parent").alias("anc")))
+    total = blocks.count()
     levels = []
     while j.limit(1).count() > 0:
+        if 2 ** len(levels) > total:
+            raise CycleError("parent links form a cycle")
         levels.append(j)
         up = j.select(F.col("node").alias("anc"), F.col("anc").alias("next"))
         j = cut_lineage(j.join(up, "anc").select("node", F.col("next").alias("anc")))
