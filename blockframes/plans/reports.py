@@ -705,8 +705,11 @@ def spend_chain_depth(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_scripts_daily(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Per UTC day: estimated distinct output scripts (HLL sketch) and exact outputs."""
     outs = _chain(spark, root).outputs
+    # The sketch skips empty inputs; a constant leading byte keeps scripts
+    # distinct and makes the empty script count too.
+    keyed = F.concat(F.unhex(F.lit("01")), F.col("script"))
     return (outs.groupBy(epoch_day("time").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("script", lg_k)).alias("approx_scripts"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).alias("approx_scripts"),
                  F.count(F.lit(1)).alias("n_outputs")))
 
 
