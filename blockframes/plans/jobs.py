@@ -253,13 +253,20 @@ def run_publish_resume(spark: SparkSession, payloads: DataFrame, inventory: Data
 
 def stored_state(spark: SparkSession, payloads: DataFrame, inventory: DataFrame | None,
                  store_root: str) -> DataFrame:
-    """``object_key, md5, size`` as stored now, for every key with a single payload."""
-    keys = (pub.object_manifest(payloads).groupBy("object_key")
-            .agg(F.count_distinct("md5").alias("n")).where(F.col("n") == 1)
-            .select("object_key"))
+    """``object_key, md5, size`` as stored now, for every key with a single payload.
+
+    Where the stored digest equals the payload's, the stored bytes are the
+    payload's, so the size is the payload's even if a listing lacks it.
+    """
+    single = (pub.object_manifest(payloads).groupBy("object_key")
+              .agg(F.count_distinct("md5").alias("n"),
+                   F.min_by(F.struct("md5", "size"), "md5").alias("p"))
+              .where(F.col("n") == 1))
     now = store_listing(spark, inventory, store_root)
-    return keys.join(now, "object_key", "left").select(
-        "object_key", F.col("etag").alias("md5"), "size")
+    return single.join(now, "object_key", "left").select(
+        "object_key", F.col("etag").alias("md5"),
+        F.when(F.col("etag") == F.col("p.md5"), F.col("p.size")).otherwise(F.col("size"))
+        .alias("size"))
 
 
 # --- Folding in a later crawl -----------------------------------------------
