@@ -41,12 +41,15 @@ def parent_links(blocks: DataFrame) -> DataFrame:
                 .select("node", F.lit(None).cast("binary").alias("parent"))))
 
 
-def ancestry(blocks: DataFrame, work: str | None = "work") -> DataFrame:
-    """``block_hash, height, root_hash`` and, with ``work``, ``chainwork``.
+def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
+                        ) -> tuple[DataFrame, list[DataFrame]]:
+    """``block_hash, height, root_hash`` (and ``chainwork`` with ``work``), plus jump tables.
 
     The state row of a block covers the path segment from the block up to (not
     including) ``anc``: ``n`` blocks whose work sums to ``w``, the last being
     ``top``. Each round appends the segment of ``anc`` until ``anc`` is null.
+    After round ``k`` a row's ``anc`` is the block's ``2^k``-th ancestor, so the
+    rows still moving are exactly the jump table ``J_k`` (see :func:`jump_tables`).
     """
     links = parent_links(blocks)
     w = (blocks.select(F.col("block_hash").alias("node"), F.col(work).alias("w"))
@@ -56,6 +59,7 @@ def ancestry(blocks: DataFrame, work: str | None = "work") -> DataFrame:
         "node", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("n"),
         "w", F.col("node").alias("top")))
     total = state.count()
+    jumps: list[DataFrame] = []
     while True:
         # A path cannot hold more blocks than exist; longer segments mean a cycle.
         moving_rows, longest = state.agg(F.count("anc"), F.max("n")).first()
@@ -63,35 +67,31 @@ def ancestry(blocks: DataFrame, work: str | None = "work") -> DataFrame:
             raise CycleError("parent links form a cycle")
         if moving_rows == 0:
             break
+        moving = state.where(F.col("anc").isNotNull())
+        jumps.append(moving.select("node", "anc"))
         nxt = state.select(F.col("node").alias("anc"), F.col("anc").alias("a_anc"),
                            F.col("n").alias("a_n"), F.col("w").alias("a_w"),
                            F.col("top").alias("a_top"))
-        moving = state.where(F.col("anc").isNotNull()).join(nxt, "anc").select(
+        moved = moving.join(nxt, "anc").select(
             "node", F.col("a_anc").alias("anc"), (F.col("n") + F.col("a_n")).alias("n"),
             (F.col("w") + F.col("a_w")).alias("w"), F.col("a_top").alias("top"))
-        state = cut_lineage(state.where(F.col("anc").isNull()).unionByName(moving))
+        state = cut_lineage(state.where(F.col("anc").isNull()).unionByName(moved))
     out = state.select(F.col("node").alias("block_hash"), (F.col("n") - 1).alias("height"),
                        F.col("top").alias("root_hash"), F.col("w").alias("chainwork"))
-    return out if work else out.drop("chainwork")
+    return (out if work else out.drop("chainwork")), jumps
+
+
+def ancestry(blocks: DataFrame, work: str | None = "work") -> DataFrame:
+    """``block_hash, height, root_hash`` and, with ``work``, ``chainwork``."""
+    return ancestry_with_jumps(blocks, work)[0]
 
 
 def jump_tables(blocks: DataFrame) -> list[DataFrame]:
     """``[J_0, J_1, ...]`` where ``J_k`` maps ``node`` to its ``2^k``-th ancestor ``anc``.
 
-    Only blocks that have such an ancestor appear in ``J_k``; the list ends
-    with the first empty table.
+    Only blocks that have such an ancestor appear in ``J_k``.
     """
-    j = cut_lineage(parent_links(blocks).where(F.col("parent").isNotNull())
-                    .select("node", F.col("parent").alias("anc")))
-    total = blocks.count()
-    levels = []
-    while j.limit(1).count() > 0:
-        if 2 ** len(levels) > total:
-            raise CycleError("parent links form a cycle")
-        levels.append(j)
-        up = j.select(F.col("node").alias("anc"), F.col("anc").alias("next"))
-        j = cut_lineage(j.join(up, "anc").select("node", F.col("next").alias("anc")))
-    return levels
+    return ancestry_with_jumps(blocks, work=None)[1]
 
 
 def path_to_root(start: DataFrame, jumps: list[DataFrame]) -> DataFrame:

@@ -17,7 +17,8 @@ Validity, in the order the reasons are tested:
 * ``overrun``: a field, count or script would end past the last byte.
 
 Magic, ``block_length`` and bytes after the last transaction are not checked;
-``parsed_length`` records where the last transaction ended.
+``parsed_length`` records where the last transaction ended, and
+``computed_merkle_root`` the root recomputed from the transaction ids.
 """
 
 from __future__ import annotations
@@ -62,6 +63,7 @@ BODY_FIELDS = [
     T.StructField("reason", T.StringType()),
     T.StructField("parsed_length", T.LongType()),
     T.StructField("n_tx", T.IntegerType()),
+    T.StructField("computed_merkle_root", T.BinaryType()),
     T.StructField("txs", T.ArrayType(TX_TYPE)),
     T.StructField("bad_raw", T.BinaryType()),
 ]
@@ -92,6 +94,22 @@ def _varint(b: bytes, pos: int, end: int) -> tuple[int, int]:
     return int.from_bytes(b[pos + 1:stop], "little"), stop
 
 
+def _merkle_root(txids: list[bytes], start: int) -> bytes:
+    """Root, in display order, of the display-order txids from ``start`` on.
+
+    Leaves are digests in block order; each level hashes ``left || right``
+    twice with SHA-256, an odd last node pairing with itself; one leaf is the
+    root. The txids are already in hand from the same pass over the block.
+    """
+    level = [t[::-1] for t in txids[start:]]
+    while len(level) > 1:
+        if len(level) % 2:
+            level.append(level[-1])
+        level = [_sha256(_sha256(level[i] + level[i + 1]).digest()).digest()
+                 for i in range(0, len(level), 2)]
+    return level[0][::-1]
+
+
 class _Columns:
     """Flat, columnar buffers for one output batch, with list offsets."""
 
@@ -127,12 +145,14 @@ class _Columns:
             rec["reason"].append(bad.reason)
             rec["parsed_length"].append(None)
             rec["n_tx"].append(None)
+            rec["computed_merkle_root"].append(None)
             rec["bad_raw"].append(raw)
         else:
             rec["valid"].append(True)
             rec["reason"].append(None)
             rec["parsed_length"].append(end_pos)
             rec["n_tx"].append(n_tx)
+            rec["computed_merkle_root"].append(_merkle_root(self.tx["txid"], marks[0]))
             rec["bad_raw"].append(None)
         self.tx_off.append(len(self.tx["txid"]))
         self.bytes += size
@@ -232,6 +252,7 @@ class _Columns:
             pa.array(rec["reason"], pa.string()),
             pa.array(rec["parsed_length"], pa.int64()),
             pa.array(rec["n_tx"], i32),
+            pa.array(rec["computed_merkle_root"], pa.binary()),
             txs,
             pa.array(rec["bad_raw"], pa.binary()),
         ]

@@ -15,7 +15,7 @@ from blockframes.functions.codec import hex_str
 BLOCK_COLUMNS = [
     "block_hash", "magic", "block_length", "version", "prev_block_hash",
     "merkle_root", "time", "bits", "nonce", "record_size", "record_sha256",
-    "parsed_length", "n_tx", "txs",
+    "parsed_length", "n_tx", "computed_merkle_root", "txs",
 ]
 
 ZERO_HASH_HEX = "00" * 32

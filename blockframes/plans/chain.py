@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from blockframes.operators import tables
 from blockframes.operators.decode import decode_records
-from blockframes.operators.merkle import block_merkle_root
 from blockframes.session import new_work_path
 from blockframes.sources.warehouse import ARCHIVES, Warehouse
 
@@ -59,10 +58,8 @@ def _materialize(spark: SparkSession, df: DataFrame, name: str, enabled: bool) -
 
 
 def flat_blocks(nested: DataFrame) -> DataFrame:
-    """Block-level columns of distinct nested blocks, with counts and recomputed root."""
-    return (tables.with_block_stats(nested)
-            .withColumn("computed_merkle_root", block_merkle_root("txs"))
-            .drop("txs"))
+    """Block-level columns of distinct nested blocks, with input and output counts."""
+    return tables.with_block_stats(nested).drop("txs")
 
 
 def flat_transactions(nested: DataFrame) -> DataFrame:
@@ -72,6 +69,19 @@ def flat_transactions(nested: DataFrame) -> DataFrame:
             .drop("inputs", "outputs"))
 
 
+def spread(spark: SparkSession, raw_blocks: DataFrame) -> DataFrame:
+    """Raw records over at least the cluster's parallelism of partitions.
+
+    A few large files with large row groups scan as a few tasks, which would
+    leave most cores idle in the decoder; only then are the records spread
+    round-robin first. Inputs with many splits are left as they are.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if raw_blocks.rdd.getNumPartitions() < target:
+        return raw_blocks.repartition(target)
+    return raw_blocks
+
+
 def chain_from_raw(spark: SparkSession, raw_blocks: DataFrame,
                    materialize: bool = True) -> Chain:
     """Decode ``source, raw`` rows into a :class:`Chain`.
@@ -79,7 +89,8 @@ def chain_from_raw(spark: SparkSession, raw_blocks: DataFrame,
     The four flat tables depend only on the distinct blocks, so their writes
     are submitted as concurrent Spark jobs and share the cluster.
     """
-    records = _materialize(spark, decode_records(raw_blocks), "records", materialize)
+    records = _materialize(spark, decode_records(spread(spark, raw_blocks)), "records",
+                           materialize)
     nested = _materialize(spark, tables.distinct_blocks(records), "nested-blocks", materialize)
     flat = {
         "blocks": flat_blocks(nested),

@@ -66,13 +66,12 @@ def malformed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def block_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct valid record content: declared length, root, magic and padding checks."""
-    from blockframes.operators.merkle import block_merkle_root
     recs = tables.valid_records(_chain(spark, root).records)
     checked = recs.select(
         "record_sha256", "block_hash", "magic",
         (F.col("block_length") == F.col("parsed_length") - 8).alias("length_ok"),
         (F.col("record_size") - F.col("parsed_length")).alias("trailing_bytes"),
-        (F.col("merkle_root") == block_merkle_root("txs")).alias("merkle_ok"))
+        (F.col("merkle_root") == F.col("computed_merkle_root")).alias("merkle_ok"))
     return (checked.groupBy("record_sha256")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.first(F.struct("block_hash", "magic", "length_ok", "trailing_bytes",
@@ -517,15 +516,15 @@ def payload_drift(spark: SparkSession, root: str) -> DataFrame:
 # --- Block trees ------------------------------------------------------------
 
 def _tree(spark: SparkSession, root: str):
-    """Distinct blocks with work, their ancestry and each tree's best tip."""
+    """Distinct blocks with work, their ancestry, jump tables and each tree's best tip."""
     from blockframes.operators import chaintree
     from blockframes.session import cut_lineage
     blocks = cut_lineage(_chain(spark, root).blocks.select(
         "block_hash", "prev_block_hash", "time",
         compact_target("bits")["work"].alias("work")))
-    state = chaintree.ancestry(blocks)
+    state, jumps = chaintree.ancestry_with_jumps(blocks)
     tips = chaintree.best_tips(state, blocks)
-    return blocks, state, tips
+    return blocks, state, tips, jumps
 
 
 def chain_heights(spark: SparkSession, root: str) -> DataFrame:
@@ -538,8 +537,7 @@ def chain_heights(spark: SparkSession, root: str) -> DataFrame:
 
 def _best_chain_nodes(spark: SparkSession, root: str):
     from blockframes.operators import chaintree
-    blocks, state, tips = _tree(spark, root)
-    jumps = chaintree.jump_tables(blocks)
+    blocks, state, tips, jumps = _tree(spark, root)
     on_chain = chaintree.path_to_root(tips.select(F.col("tip").alias("node")), jumps)
     return blocks, state, tips, jumps, on_chain
 
@@ -568,7 +566,7 @@ def stale_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def chain_tips(spark: SparkSession, root: str) -> DataFrame:
     """Blocks no other block names as parent, with height, chainwork and best-tip flag."""
-    blocks, state, tips = _tree(spark, root)
+    blocks, state, tips, _ = _tree(spark, root)
     parents = blocks.select(F.col("prev_block_hash").alias("block_hash"))
     best = tips.select(F.col("tip").alias("block_hash"), F.lit(True).alias("is_best"))
     return (state.join(parents, "block_hash", "left_anti")
