@@ -98,8 +98,13 @@ def distinct_transactions(transactions: DataFrame) -> DataFrame:
                  F.max((F.col("tx_index") == 0).cast("int")).cast("boolean").alias("is_first")))
 
 
-def tx_fees(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Per distinct non-first txid: sizes, totals, fee and fee per byte."""
+def tx_fees(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame,
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per distinct non-first txid: sizes, totals, fee and fee per byte.
+
+    ``keep`` names extra columns of :func:`distinct_transactions` to carry
+    along (``first_time``, the earliest block time holding the transaction).
+    """
     txs = distinct_transactions(transactions).where(~F.col("is_first"))
     totals = tx_input_totals(inputs, outputs).select("txid", "input_total")
     fee = F.col("input_total") - F.col("output_total")
@@ -107,4 +112,4 @@ def tx_fees(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> D
             .select("txid", F.col("n_inputs").cast("int"), F.col("n_outputs").cast("int"),
                     F.col("tx_size").cast("int"), "input_total", "output_total",
                     fee.alias("fee"),
-                    (fee.cast("double") / F.col("tx_size")).alias("fee_per_byte")))
+                    (fee.cast("double") / F.col("tx_size")).alias("fee_per_byte"), *keep))

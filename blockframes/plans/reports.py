@@ -283,6 +283,35 @@ def value_overspends(spark: SparkSession, root: str) -> DataFrame:
             .select(hex_str("txid").alias("txid"), "input_total", "output_total",
                     (F.col("output_total") - F.col("input_total")).alias("excess")))
 
+def fee_rate_daily(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of a transaction's earliest block: fee-per-byte percentiles.
+
+    Covers distinct non-first transactions whose every input is valued. Counts,
+    totals and the mean rate (fees over bytes) are exact; the 10th, 50th and
+    90th percentiles come from ``percentile_approx``, whose rank error is at
+    most the day's count divided by ``accuracy``. Its summaries merge map-side,
+    so a day holding most transactions never gathers their rates in one task.
+    Transactions paying out more than they spend count in ``n_overspending``
+    and enter the percentiles with their negative rates.
+    """
+    chain = _chain(spark, root)
+    fees = (ledger.tx_fees(chain.transactions, chain.inputs, chain.outputs, keep=("first_time",))
+            .where(F.col("fee").isNotNull()))
+    rates = F.percentile_approx("fee_per_byte", [0.1, 0.5, 0.9], accuracy)
+    per_day = (fees.groupBy(epoch_day("first_time").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n_transactions"),
+                    F.sum("fee").alias("total_fees"),
+                    F.sum("tx_size").alias("total_bytes"),
+                    F.count(F.when(F.col("fee") < 0, 1)).alias("n_overspending"),
+                    rates.alias("rates")))
+    return per_day.select(
+        "day", "n_transactions", "total_fees", "total_bytes",
+        (F.col("total_fees") / F.col("total_bytes")).alias("mean_fee_per_byte"),
+        F.col("rates")[0].alias("fee_per_byte_p10"),
+        F.col("rates")[1].alias("fee_per_byte_p50"),
+        F.col("rates")[2].alias("fee_per_byte_p90"),
+        "n_overspending")
+
 
 def block_fees(spark: SparkSession, root: str) -> DataFrame:
     """Per block: known fees, transactions of unknown fee and what the coinbase claims."""
@@ -413,6 +442,33 @@ def script_activity(spark: SparkSession, root: str) -> DataFrame:
                  F.max("first_time").alias("last_paid"))
             .withColumn("script", hex_str("script")))
 
+def script_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Per locking script: how many outputs, transactions and UTC days paid it.
+
+    A script paid by more than one transaction is a reused address. Outputs
+    are counted once per outpoint, dated by the earliest block holding them.
+    The counts are built bottom-up (script and transaction, then script and
+    day, then script), each step combining map-side, so a script paid by a
+    large share of all outputs is spread over many tasks until its final sum.
+    """
+    points = ledger.outpoints(_chain(spark, root).outputs)
+    per_tx = (points.groupBy("script", "txid")
+              .agg(F.count(F.lit(1)).alias("n_outputs"), F.sum("value").alias("value"),
+                   F.min("first_time").alias("first_time")))
+    per_day = (per_tx.groupBy("script", epoch_day("first_time").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n_transactions"),
+                    F.sum("n_outputs").alias("n_outputs"), F.sum("value").alias("value")))
+    per_script = (per_day.groupBy("script")
+                  .agg(F.sum("n_outputs").alias("n_outputs"),
+                       F.sum("n_transactions").alias("n_transactions"),
+                       F.count(F.lit(1)).alias("n_days"),
+                       F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                       F.sum("value").alias("total_received")))
+    return per_script.select(
+        hex_str("script").alias("script"), script_type("script").alias("script_type"),
+        "n_outputs", "n_transactions", "n_days", "first_day", "last_day", "total_received",
+        (F.col("n_transactions") > 1).alias("is_reused"))
+
 
 def tx_graph_edges(spark: SparkSession, root: str) -> DataFrame:
     """Funding → spending transaction edges with input counts and value moved."""
@@ -574,6 +630,43 @@ def chain_tips(spark: SparkSession, root: str) -> DataFrame:
             .select(hex_str("block_hash").alias("block_hash"), "height", "chainwork",
                     F.coalesce("is_best", F.lit(False)).alias("is_best")))
 
+def coinbase_maturity(spark: SparkSession, root: str, maturity: int = 100) -> DataFrame:
+    """Best-chain inputs spending a coinbase output fewer than ``maturity`` blocks
+    after the best-chain block that created it.
+
+    Consensus lets a coinbase output be spent only ``maturity`` (100) blocks
+    later, so every row is a rule break in the crawl's best chains. Heights are
+    best-chain heights; when a coinbase txid repeats on one best chain, the
+    latest creation at or below the spending block counts. Coinbase
+    transactions number one per block, so the join's small side grows with the
+    block count, not the transaction count; adaptive execution decides whether
+    to broadcast it.
+    """
+    from blockframes.operators.tables import is_coinbase_input
+    chain = _chain(spark, root)
+    _, state, _, _, on_chain = _best_chain_nodes(spark, root)
+    best = (state.join(on_chain.withColumnRenamed("node", "block_hash"), "block_hash")
+            .select("block_hash", "root_hash", "height"))
+    coinbases = (chain.transactions.where(F.col("tx_index") == 0)
+                 .select("block_hash", F.col("txid").alias("prev_txid"))
+                 .join(best, "block_hash")
+                 .select("prev_txid", F.col("root_hash").alias("created_root"),
+                         F.col("height").alias("created_height")))
+    spends = (chain.inputs.where(~is_coinbase_input())
+              .select("block_hash", "txid", "input_index", "prev_txid", "prev_index"))
+    matched = (spends.join(coinbases, "prev_txid")
+               .join(best, "block_hash")
+               .where((F.col("created_root") == F.col("root_hash"))
+                      & (F.col("created_height") <= F.col("height")))
+               .groupBy("block_hash", "height", "txid", "input_index", "prev_txid", "prev_index")
+               .agg(F.max("created_height").alias("created_height")))
+    depth = F.col("height") - F.col("created_height")
+    return (matched.where(depth < maturity)
+            .select(hex_str("block_hash").alias("block_hash"), "height",
+                    hex_str("txid").alias("txid"), "input_index",
+                    hex_str("prev_txid").alias("coinbase_txid"), "prev_index",
+                    "created_height", depth.alias("depth")))
+
 
 # --- Spend graphs -----------------------------------------------------------
 

@@ -4,6 +4,7 @@ The ``odd`` sample carries nulls, repeated rows and repeated keys; ``sf0.001``
 is a small regular sample.
 """
 
+import math
 import os
 from collections import Counter, defaultdict
 
@@ -167,3 +168,85 @@ def test_grouped_method(spark, sample):
     got = {r.block_hash: (r.n_entries, r.payload_hex)
            for r in jobs.job_input_values_grouped(spark, folder).collect()}
     assert got == want
+
+
+def _utc_day(seconds):
+    import datetime as dt
+    return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).date()
+
+
+def test_fee_rate_daily(spark, sample):
+    folder, chain = sample
+    firsts = {r["txs"][0]["txid"] for r in chain.blocks.values()}
+    txs, first_time = {}, {}
+    for h, r in chain.blocks.items():
+        for t in r["txs"]:
+            txs.setdefault(t["txid"], t)
+            first_time[t["txid"]] = min(first_time.get(t["txid"], chain.time[h]), chain.time[h])
+    per_day = defaultdict(list)
+    for tid, t in txs.items():
+        vals = [chain.outpoints.get((p, i), (None,))[0] for p, i, _, _ in t["inputs"]]
+        if tid in firsts or any(v is None for v in vals):
+            continue
+        fee = sum(vals) - sum(v for v, _ in t["outputs"])
+        per_day[_utc_day(first_time[tid])].append((fee, t["size"]))
+    got = {r.day: r for r in reports.fee_rate_daily(spark, folder).collect()}
+    assert set(got) == set(per_day)
+    for day, rows in per_day.items():
+        r = got[day]
+        fees = sum(f for f, _ in rows)
+        size = sum(s for _, s in rows)
+        assert (r.n_transactions, r.total_fees, r.total_bytes, r.n_overspending) == (
+            len(rows), fees, size, sum(1 for f, _ in rows if f < 0))
+        assert r.mean_fee_per_byte == pytest.approx(fees / size)
+        rates = sorted(f / s for f, s in rows)
+        n = len(rates)
+        for p, v in ((0.1, r.fee_per_byte_p10), (0.5, r.fee_per_byte_p50),
+                     (0.9, r.fee_per_byte_p90)):
+            # Samples this small are summarised exactly: the smallest rate
+            # with at least p of the day's rates at or below it.
+            assert v == rates[max(math.ceil(p * n), 1) - 1]
+
+
+def test_script_reuse(spark, sample):
+    folder, chain = sample
+    first = {}
+    for h, r in chain.blocks.items():
+        for t in r["txs"]:
+            for j in range(len(t["outputs"])):
+                key = (t["txid"], j)
+                first[key] = min(first.get(key, chain.time[h]), chain.time[h])
+    per_script = defaultdict(lambda: [0, set(), set(), 0])
+    for (tid, j), (value, script) in chain.outpoints.items():
+        s = per_script[script]
+        s[0] += 1
+        s[1].add(tid)
+        s[2].add(_utc_day(first[(tid, j)]))
+        s[3] += value
+    want = {script: (n, len(t), len(d), min(d), max(d), v, len(t) > 1)
+            for script, (n, t, d, v) in per_script.items()}
+    got = {r.script: (r.n_outputs, r.n_transactions, r.n_days, r.first_day, r.last_day,
+                      r.total_received, r.is_reused)
+           for r in reports.script_reuse(spark, folder).collect()}
+    assert got == want
+
+
+def test_coinbase_maturity(spark, sample):
+    folder, chain = sample
+    best = {r.block_hash: (r.root_hash, r.height)
+            for r in reports.best_chain(spark, folder).collect()}
+    created = defaultdict(list)
+    for h, (root, height) in best.items():
+        created[chain.blocks[h]["txs"][0]["txid"]].append((root, height))
+    want = set()
+    for h, i, j, tid, prev, index in chain.inputs():
+        if h not in best or (prev == ZERO_HEX and index == 0xFFFFFFFF):
+            continue
+        root, height = best[h]
+        earlier = [c for r, c in created.get(prev, []) if r == root and c <= height]
+        if earlier and height - max(earlier) < 100:
+            want.add((h, tid, j, prev, index, max(earlier), height - max(earlier)))
+    got = {(r.block_hash, r.txid, r.input_index, r.coinbase_txid, r.prev_index,
+            r.created_height, r.depth)
+           for r in reports.coinbase_maturity(spark, folder).collect()}
+    assert got == want
