@@ -667,6 +667,43 @@ def coinbase_maturity(spark: SparkSession, root: str, maturity: int = 100) -> Da
                     hex_str("prev_txid").alias("coinbase_txid"), "prev_index",
                     "created_height", depth.alias("depth")))
 
+# Lock times below this are block heights; at or above it, epoch seconds.
+LOCK_TIME_THRESHOLD = 500_000_000
+# The sequence number that marks an input final.
+FINAL_SEQUENCE = 0xFFFFFFFF
+
+
+def non_final_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose lock time has not passed at their block while some
+    input's sequence is not final, so the block should not hold them.
+
+    A lock time below 500,000,000 is a height and must be below the block's
+    height; otherwise it is a time and must be below the block's time. Heights
+    count from the root of the block's own tree in the archives (the genesis
+    block when the crawl reaches it). Only transactions with a nonzero lock
+    time meet the height join, and only non-final inputs are counted, so both
+    sides shrink map-side before any shuffle.
+    """
+    from blockframes.operators import chaintree
+    chain = _chain(spark, root)
+    heights = chaintree.ancestry(chain.blocks, work=None).select("block_hash", "height")
+    lock = F.col("lock_time")
+    is_height = lock < LOCK_TIME_THRESHOLD
+    locked = (chain.transactions.where(lock != 0)
+              .select("block_hash", "time", "tx_index", "txid", "lock_time")
+              .join(heights, "block_hash")
+              .where(F.when(is_height, lock >= F.col("height"))
+                     .otherwise(lock >= F.col("time"))))
+    open_inputs = (chain.inputs.where(F.col("sequence") != FINAL_SEQUENCE)
+                   .groupBy("block_hash", "tx_index")
+                   .agg(F.count(F.lit(1)).alias("n_non_final_inputs")))
+    return (locked.join(open_inputs, ["block_hash", "tx_index"])
+            .select(hex_str("block_hash").alias("block_hash"), "height", "time", "tx_index",
+                    hex_str("txid").alias("txid"), "lock_time",
+                    F.when(is_height, F.lit("height")).otherwise(F.lit("time"))
+                    .alias("lock_kind"),
+                    "n_non_final_inputs"))
+
 
 # --- Spend graphs -----------------------------------------------------------
 

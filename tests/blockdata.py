@@ -122,9 +122,10 @@ class Reader:
             for _ in range(self.var()):
                 value = int.from_bytes(self.take(8), "little", signed=True)
                 outs.append((value, self.take(self.var()).hex()))
-            self.take(4)
+            lock_time = int.from_bytes(self.take(4), "little")
             txs.append({"txid": txid(self.b[start:self.p]), "version": version,
-                        "size": self.p - start, "inputs": ins, "outputs": outs})
+                        "size": self.p - start, "inputs": ins, "outputs": outs,
+                        "lock_time": lock_time})
         return txs, self.p
 
 

@@ -250,3 +250,21 @@ def test_coinbase_maturity(spark, sample):
             r.created_height, r.depth)
            for r in reports.coinbase_maturity(spark, folder).collect()}
     assert got == want
+
+
+def test_non_final_transactions(spark, sample):
+    folder, chain = sample
+    heights = chain.heights()
+    want = set()
+    for h, r in chain.blocks.items():
+        height, time = heights[h][0], chain.time[h]
+        for i, t in enumerate(r["txs"]):
+            lock = t["lock_time"]
+            open_inputs = sum(1 for *_, seq in t["inputs"] if seq != 0xFFFFFFFF)
+            if lock == 0 or not open_inputs:
+                continue
+            if lock >= (height if lock < 500_000_000 else time):
+                want.add((h, i, t["txid"], lock, open_inputs))
+    got = {(r.block_hash, r.tx_index, r.txid, r.lock_time, r.n_non_final_inputs)
+           for r in reports.non_final_transactions(spark, folder).collect()}
+    assert got == want
