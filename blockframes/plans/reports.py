@@ -704,6 +704,49 @@ def non_final_transactions(spark: SparkSession, root: str) -> DataFrame:
                     .alias("lock_kind"),
                     "n_non_final_inputs"))
 
+def branch_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per stale block, its transactions that spend an outpoint which the best
+    chain of the same tree spends with a different transaction.
+
+    These are the payments a reorganisation away from the stale branch undid.
+    ``value_at_stake`` sums the values of the conflicting outpoints that some
+    archived output provides (``n_unvalued`` counts the rest);
+    ``best_chain_txids`` lists the best-chain spenders. Only inputs of stale
+    blocks meet the join with best-chain inputs, so the small side is the
+    stale branches; outpoints are a unique key within one best chain.
+    """
+    from blockframes.operators.tables import is_coinbase_input
+    chain = _chain(spark, root)
+    _, state, _, _, on_chain = _best_chain_nodes(spark, root)
+    marked = (state.select("block_hash", "root_hash")
+              .join(on_chain.select(F.col("node").alias("block_hash"), F.lit(True).alias("best")),
+                    "block_hash", "left"))
+    spends = (chain.inputs.where(~is_coinbase_input())
+              .select("block_hash", "txid", "input_index", "prev_txid", "prev_index")
+              .join(marked, "block_hash"))
+    point = ["root_hash", "prev_txid", "prev_index"]
+    best = (spends.where(F.col("best"))
+            .select(*point, F.col("txid").alias("best_txid")))
+    stale = spends.where(F.col("best").isNull()).drop("best")
+    per_input = (stale.join(best, point)
+                 .where(F.col("best_txid") != F.col("txid"))
+                 .groupBy("block_hash", "txid", "input_index", "prev_txid", "prev_index")
+                 .agg(F.collect_set("best_txid").alias("best_txids")))
+    values = ledger.outpoints(chain.outputs).select(
+        F.col("txid").alias("prev_txid"), F.col("output_index").cast("bigint").alias("prev_index"),
+        "value")
+    per_tx = (per_input.join(values, ["prev_txid", "prev_index"], "left")
+              .groupBy("block_hash", "txid")
+              .agg(F.count(F.lit(1)).alias("n_conflicting_inputs"),
+                   F.coalesce(F.sum("value"), F.lit(0)).alias("value_at_stake"),
+                   F.count(F.when(F.col("value").isNull(), 1)).alias("n_unvalued"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("best_txids"))))
+                   .alias("best_txids")))
+    return per_tx.select(
+        hex_str("block_hash").alias("block_hash"), hex_str("txid").alias("txid"),
+        "n_conflicting_inputs", "value_at_stake", "n_unvalued",
+        F.transform("best_txids", lambda t: hex_str(t)).alias("best_chain_txids"))
+
 
 # --- Spend graphs -----------------------------------------------------------
 

@@ -268,3 +268,32 @@ def test_non_final_transactions(spark, sample):
     got = {(r.block_hash, r.tx_index, r.txid, r.lock_time, r.n_non_final_inputs)
            for r in reports.non_final_transactions(spark, folder).collect()}
     assert got == want
+
+
+def test_branch_conflicts(spark, sample):
+    folder, chain = sample
+    best = {r.block_hash for r in reports.best_chain(spark, folder).collect()}
+    tree = {h: root for h, (_, root) in chain.heights().items()}
+    best_spenders = defaultdict(set)
+    for h, i, j, tid, prev, index in chain.inputs():
+        if h in best and not (prev == ZERO_HEX and index == 0xFFFFFFFF):
+            best_spenders[(tree[h], prev, index)].add(tid)
+    per_tx = defaultdict(lambda: [0, 0, 0, set()])
+    for h, i, j, tid, prev, index in chain.inputs():
+        if h in best or (prev == ZERO_HEX and index == 0xFFFFFFFF):
+            continue
+        others = best_spenders.get((tree[h], prev, index), set()) - {tid}
+        if not others:
+            continue
+        w = per_tx[(h, tid)]
+        w[0] += 1
+        if (prev, index) in chain.outpoints:
+            w[1] += chain.outpoints[(prev, index)][0]
+        else:
+            w[2] += 1
+        w[3] |= others
+    want = {k: (n, v, u, sorted(o)) for k, (n, v, u, o) in per_tx.items()}
+    got = {(r.block_hash, r.txid): (r.n_conflicting_inputs, r.value_at_stake, r.n_unvalued,
+                                    r.best_chain_txids)
+           for r in reports.branch_conflicts(spark, folder).collect()}
+    assert got == want
