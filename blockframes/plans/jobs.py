@@ -68,8 +68,12 @@ def run_input_values(spark: SparkSession, chain: Chain, out_dir: str,
     status_path = f"{out_dir}/input-status"
     values.select(hex_str("block_hash").alias("block_hash"), "tx_index", "input_index",
                   "value", "status").write.parquet(status_path)
+    # The payloads are built from the written status table, so the outpoint
+    # join and its two shuffles run once for both outputs.
+    status = spark.read.parquet(status_path)
     payload_path = f"{out_dir}/txout-values-by-block"
-    rows = payload_rows(values).select("block_hash", "payload")
+    rows = payload_rows(status.withColumn("block_hash", F.unhex("block_hash"))).select(
+        "block_hash", "payload")
     if fmt == "sequencefile":
         sequencefile.write_payloads(rows, payload_path)
         written = sequencefile.read_payloads(spark, payload_path)
@@ -77,7 +81,7 @@ def run_input_values(spark: SparkSession, chain: Chain, out_dir: str,
         rows.write.parquet(payload_path)
         written = spark.read.parquet(payload_path)
     bad = chain.records.where(~F.col("valid")).count()
-    return InputValuesResult(written, spark.read.parquet(status_path), bad)
+    return InputValuesResult(written, status, bad)
 
 
 def job_input_values(spark: SparkSession, root: str) -> DataFrame:

@@ -297,3 +297,10 @@ def test_branch_conflicts(spark, sample):
                                     r.best_chain_txids)
            for r in reports.branch_conflicts(spark, folder).collect()}
     assert got == want
+
+
+def test_input_values_job(spark, sample):
+    folder, chain = sample
+    got = {r.block_hash: (r.n_inputs, r.payload_hex)
+           for r in jobs.job_input_values(spark, folder).collect()}
+    assert got == chain.payloads()
