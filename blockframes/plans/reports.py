@@ -406,6 +406,39 @@ def utxo_set(spark: SparkSession, root: str) -> DataFrame:
         hex_str("txid").alias("txid"), "output_index", "value",
         hex_str("script").alias("script"), "first_time")
 
+# Coin-age bands of the unspent set: (label, upper bound in days, exclusive).
+AGE_BANDS = [("under 1 day", 1), ("1 day to 1 week", 7), ("1 week to 1 month", 30),
+             ("1 to 6 months", 182), ("6 months to 1 year", 365),
+             ("1 to 2 years", 730), ("2 years and over", None)]
+
+
+def unspent_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Unspent outputs and value per coin-age band at the end of the crawl.
+
+    An output's age is the time from the earliest block holding it to the
+    latest block time in the data. The end time is one number, read with a
+    global ``max`` before the profile runs; the profile itself is one
+    map-side-combining aggregation over the unspent set, with one row per band
+    (empty bands show zero).
+    """
+    chain = _chain(spark, root)
+    end = chain.blocks.agg(F.max("time")).first()[0]
+    age_days = (F.lit(end) - F.col("first_time")) / 86400.0
+    band = F.lit(len(AGE_BANDS) - 1)
+    for i, (_, upper) in reversed(list(enumerate(AGE_BANDS[:-1]))):
+        band = F.when(age_days < upper, F.lit(i)).otherwise(band)
+    counts = (ledger.unspent(chain.outputs, chain.inputs)
+              .groupBy(band.alias("band"))
+              .agg(F.count(F.lit(1)).alias("n_unspent"), F.sum("value").alias("value")))
+    bands = spark.createDataFrame(
+        [(i, label, lower, upper) for i, ((label, upper), lower) in enumerate(
+            zip(AGE_BANDS, [0] + [u for _, u in AGE_BANDS[:-1]]))],
+        "band int, age_band string, min_days int, max_days int")
+    return (bands.join(counts, "band", "left")
+            .select("band", "age_band", "min_days", "max_days",
+                    F.coalesce("n_unspent", F.lit(0)).alias("n_unspent"),
+                    F.coalesce("value", F.lit(0)).alias("value")))
+
 
 def _balances(chain: Chain) -> DataFrame:
     return (ledger.unspent(chain.outputs, chain.inputs)

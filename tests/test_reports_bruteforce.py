@@ -304,3 +304,18 @@ def test_input_values_job(spark, sample):
     got = {r.block_hash: (r.n_inputs, r.payload_hex)
            for r in jobs.job_input_values(spark, folder).collect()}
     assert got == chain.payloads()
+
+
+def test_unspent_age_profile(spark, sample):
+    folder, chain = sample
+    end = max(chain.time.values())
+    bounds = [1, 7, 30, 182, 365, 730]
+    want = [[0, 0] for _ in range(len(bounds) + 1)]
+    for value, _, first in chain.utxo().values():
+        age = (end - first) / 86400.0
+        band = next((i for i, b in enumerate(bounds) if age < b), len(bounds))
+        want[band][0] += 1
+        want[band][1] += value
+    got = sorted((r.band, r.n_unspent, r.value)
+                 for r in reports.unspent_age_profile(spark, folder).collect())
+    assert got == [(i, n, v) for i, (n, v) in enumerate(want)]
