@@ -181,6 +181,32 @@ def daily_totals(blocks: DataFrame) -> DataFrame:
                  F.sum("output_value").alias("output_value"),
                  F.sum("parsed_length").alias("block_bytes")))
 
+# The serialized block size limit in bytes, the fill counted as near it, and
+# the archive frame (magic and length) that precedes each block.
+MAX_BLOCK_BYTES = 1_000_000
+NEAR_FULL = 0.95
+FRAME_BYTES = 8
+
+
+def block_space_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: how full distinct blocks were against the size limit.
+
+    A block's size runs from its header through its last transaction, without
+    the archive frame. Reports the day's blocks, total, mean and largest size,
+    the mean fill of the 1,000,000-byte limit, the blocks at least 95% full and
+    the blocks over the limit. One map-side-combining aggregation by day.
+    """
+    size = F.col("parsed_length") - FRAME_BYTES
+    return (_chain(spark, root).blocks
+            .groupBy(epoch_day("time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_blocks"),
+                 F.sum(size).alias("total_bytes"),
+                 F.avg(size).alias("mean_block_bytes"),
+                 F.max(size).alias("max_block_bytes"),
+                 F.avg(size / MAX_BLOCK_BYTES).alias("mean_fill"),
+                 F.count(F.when(size >= NEAR_FULL * MAX_BLOCK_BYTES, 1)).alias("n_near_full"),
+                 F.count(F.when(size > MAX_BLOCK_BYTES, 1)).alias("n_oversized")))
+
 
 def header_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per month and version: blocks, distinct targets, time range, out-of-order times."""

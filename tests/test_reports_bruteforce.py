@@ -319,3 +319,19 @@ def test_unspent_age_profile(spark, sample):
     got = sorted((r.band, r.n_unspent, r.value)
                  for r in reports.unspent_age_profile(spark, folder).collect())
     assert got == [(i, n, v) for i, (n, v) in enumerate(want)]
+
+
+def test_block_space_daily(spark, sample):
+    folder, chain = sample
+    per_day = defaultdict(list)
+    for h, r in chain.blocks.items():
+        per_day[_utc_day(chain.time[h])].append(r["end"] - 8)
+    got = {r.day: r for r in reports.block_space_daily(spark, folder).collect()}
+    assert set(got) == set(per_day)
+    for day, sizes in per_day.items():
+        r = got[day]
+        assert (r.n_blocks, r.total_bytes, r.max_block_bytes, r.n_near_full, r.n_oversized) == (
+            len(sizes), sum(sizes), max(sizes), sum(1 for s in sizes if s >= 950_000),
+            sum(1 for s in sizes if s > 1_000_000))
+        assert r.mean_block_bytes == pytest.approx(sum(sizes) / len(sizes))
+        assert r.mean_fill == pytest.approx(sum(sizes) / len(sizes) / 1_000_000)
