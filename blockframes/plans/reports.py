@@ -678,6 +678,36 @@ def stale_blocks(spark: SparkSession, root: str) -> DataFrame:
                     hex_str("fork").alias("fork_hash"),
                     (F.col("height") - F.col("fork_height")).alias("branch_length")))
 
+def fork_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per best-chain block that stale branches leave from: how many branches
+    start there, how many stale blocks they hold, the longest one and the time
+    span of its blocks, to study how often and how long forks lasted.
+
+    Each stale block finds its fork by the same jump-table search as
+    ``stale_blocks``; the profile is one aggregation by fork over stale blocks.
+    """
+    from blockframes.operators import chaintree
+    blocks, state, _, jumps, on_chain = _best_chain_nodes(spark, root)
+    off = state.select(F.col("block_hash").alias("node")).join(on_chain, "node", "left_anti")
+    forks = chaintree.nearest_marked_ancestor(off, jumps, on_chain)
+    stale = (forks
+             .join(blocks.select(F.col("block_hash").alias("node"), "prev_block_hash", "time"),
+                   "node")
+             .join(state.select(F.col("block_hash").alias("node"), "height"), "node"))
+    per_fork = (stale.groupBy("fork")
+                .agg(F.count(F.when(F.col("prev_block_hash") == F.col("fork"), 1))
+                     .alias("n_branches"),
+                     F.count(F.lit(1)).alias("n_stale_blocks"),
+                     F.max("height").alias("max_height"),
+                     F.min("time").alias("first_stale_time"),
+                     F.max("time").alias("last_stale_time")))
+    heights = state.select(F.col("block_hash").alias("fork"), F.col("height").alias("fork_height"))
+    return (per_fork.join(heights, "fork")
+            .select(hex_str("fork").alias("fork_hash"), "fork_height", "n_branches",
+                    "n_stale_blocks",
+                    (F.col("max_height") - F.col("fork_height")).alias("longest_branch"),
+                    "first_stale_time", "last_stale_time"))
+
 
 def chain_tips(spark: SparkSession, root: str) -> DataFrame:
     """Blocks no other block names as parent, with height, chainwork and best-tip flag."""

@@ -335,3 +335,28 @@ def test_block_space_daily(spark, sample):
             sum(1 for s in sizes if s > 1_000_000))
         assert r.mean_block_bytes == pytest.approx(sum(sizes) / len(sizes))
         assert r.mean_fill == pytest.approx(sum(sizes) / len(sizes) / 1_000_000)
+
+
+def test_fork_points(spark, sample):
+    folder, chain = sample
+    best = {r.block_hash: r.height for r in reports.best_chain(spark, folder).collect()}
+    heights = chain.heights()
+    per_fork = defaultdict(lambda: [0, 0, 0, None, None])
+    for h in chain.blocks:
+        if h in best:
+            continue
+        node = h
+        while node not in best:
+            node = chain.prev[node]
+        w = per_fork[node]
+        w[0] += chain.prev[h] == node
+        w[1] += 1
+        w[2] = max(w[2], heights[h][0] - best[node])
+        t = chain.time[h]
+        w[3] = t if w[3] is None else min(w[3], t)
+        w[4] = t if w[4] is None else max(w[4], t)
+    want = {f: (best[f], *w) for f, w in per_fork.items()}
+    got = {r.fork_hash: (r.fork_height, r.n_branches, r.n_stale_blocks, r.longest_branch,
+                         r.first_stale_time, r.last_stale_time)
+           for r in reports.fork_points(spark, folder).collect()}
+    assert got == want
