@@ -271,6 +271,32 @@ def miner_shares(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Transactions -----------------------------------------------------------
 
+# Input sequence numbers below this signal that the transaction may be replaced.
+REPLACEABLE_BELOW = 0xFFFFFFFE
+
+
+def tx_version_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of a transaction's earliest block and per transaction version:
+    distinct transactions and how many signal replaceability (some input's
+    sequence is below 0xfffffffe), to follow how new transaction features
+    spread.
+
+    Signalling inputs are filtered at the scan and reduced to distinct txids
+    before the join; transactions are reduced to one row per txid map-side.
+    """
+    chain = _chain(spark, root)
+    txs = (chain.transactions.groupBy("txid")
+           .agg(F.max("tx_version").alias("tx_version"), F.min("time").alias("first_time")))
+    signals = (chain.inputs.where(F.col("sequence") < REPLACEABLE_BELOW)
+               .select("txid").distinct().withColumn("replaceable", F.lit(True)))
+    return (txs.join(signals, "txid", "left")
+            .groupBy(epoch_month("first_time").alias("month"), "tx_version")
+            .agg(F.count(F.lit(1)).alias("n_transactions"),
+                 F.count(F.when(F.col("replaceable"), 1)).alias("n_replaceable"))
+            .withColumn("replaceable_share",
+                        F.col("n_replaceable") / F.col("n_transactions")))
+
+
 def tx_size_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Distinct transactions by power-of-two size bucket."""
     txs = ledger.distinct_transactions(_chain(spark, root).transactions)

@@ -360,3 +360,20 @@ def test_fork_points(spark, sample):
                          r.first_stale_time, r.last_stale_time)
            for r in reports.fork_points(spark, folder).collect()}
     assert got == want
+
+
+def test_tx_version_adoption(spark, sample):
+    folder, chain = sample
+    txs, first = {}, {}
+    for h, r in chain.blocks.items():
+        for t in r["txs"]:
+            txs.setdefault(t["txid"], t)
+            first[t["txid"]] = min(first.get(t["txid"], chain.time[h]), chain.time[h])
+    want = defaultdict(lambda: [0, 0])
+    for tid, t in txs.items():
+        w = want[(_utc_day(first[tid]).strftime("%Y-%m"), t["version"])]
+        w[0] += 1
+        w[1] += any(seq < 0xFFFFFFFE for *_, seq in t["inputs"])
+    got = {(r.month, r.tx_version): [r.n_transactions, r.n_replaceable]
+           for r in reports.tx_version_adoption(spark, folder).collect()}
+    assert got == dict(want)
