@@ -439,6 +439,26 @@ def data_carrier_outputs(spark: SparkSession, root: str) -> DataFrame:
                          F.lower(F.hex(data)).alias("data_hex"),
                          F.length(data).alias("data_length"))
 
+def data_carrier_protocols(spark: SparkSession, root: str, tag_bytes: int = 4) -> DataFrame:
+    """Per month of the earliest block holding them: data-carrier outputs
+    grouped by the first ``tag_bytes`` bytes of the data they carry (shorter
+    data is its own tag), with output count, data bytes and value.
+
+    Protocols that embed data usually open it with a fixed marker, so the tag
+    shows which protocols used the chain and how much. Outputs are counted once
+    per outpoint; the grouping combines map-side, so one dominant protocol is
+    summed across tasks before its single final row.
+    """
+    points = ledger.outpoints(_chain(spark, root).outputs).where(is_data_carrier("script"))
+    data = carried_data("script")
+    return (points.select(epoch_month("first_time").alias("month"),
+                          F.lower(F.hex(F.substring(data, 1, tag_bytes))).alias("tag_hex"),
+                          F.length(data).alias("data_length"), "value")
+            .groupBy("month", "tag_hex")
+            .agg(F.count(F.lit(1)).alias("n_outputs"),
+                 F.sum("data_length").cast("bigint").alias("data_bytes"),
+                 F.sum("value").alias("total_value")))
+
 
 def dust_outputs(spark: SparkSession, root: str, threshold: int = 546) -> DataFrame:
     """Spendable outputs worth less than ``threshold`` satoshis, and whether they were spent."""

@@ -377,3 +377,39 @@ def test_tx_version_adoption(spark, sample):
     got = {(r.month, r.tx_version): [r.n_transactions, r.n_replaceable]
            for r in reports.tx_version_adoption(spark, folder).collect()}
     assert got == dict(want)
+
+
+def _carried(script: bytes) -> bytes:
+    if len(script) <= 1:
+        return b""
+    op = script[1]
+    if op < 0x4C:
+        return script[2:]
+    if op == 0x4C and len(script) >= 3:
+        return script[3:]
+    if op == 0x4D and len(script) >= 4:
+        return script[4:]
+    return script[1:]
+
+
+def test_data_carrier_protocols(spark, sample):
+    folder, chain = sample
+    first = {}
+    for h, r in chain.blocks.items():
+        for t in r["txs"]:
+            for j in range(len(t["outputs"])):
+                key = (t["txid"], j)
+                first[key] = min(first.get(key, chain.time[h]), chain.time[h])
+    want = defaultdict(lambda: [0, 0, 0])
+    for key, (value, script_hex) in chain.outpoints.items():
+        script = bytes.fromhex(script_hex)
+        if not script or script[0] != 0x6A:
+            continue
+        data = _carried(script)
+        w = want[(_utc_day(first[key]).strftime("%Y-%m"), data[:4].hex())]
+        w[0] += 1
+        w[1] += len(data)
+        w[2] += value
+    got = {(r.month, r.tag_hex): [r.n_outputs, r.data_bytes, r.total_value]
+           for r in reports.data_carrier_protocols(spark, folder).collect()}
+    assert got == dict(want)
