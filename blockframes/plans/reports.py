@@ -430,6 +430,18 @@ def script_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return (outs.groupBy(script_type("script").alias("script_type"))
             .agg(F.count(F.lit(1)).alias("n_outputs"), F.sum("value").alias("total_value")))
 
+def script_type_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of the earliest block holding them: outputs and value by
+    standard script class, with each class's share of the month's outputs, to
+    follow how new output types spread. Outputs are counted once per outpoint.
+    """
+    points = ledger.outpoints(_chain(spark, root).outputs)
+    per_class = (points.groupBy(epoch_month("first_time").alias("month"),
+                                script_type("script").alias("script_type"))
+                 .agg(F.count(F.lit(1)).alias("n_outputs"), F.sum("value").alias("total_value")))
+    month_total = F.sum("n_outputs").over(Window.partitionBy("month"))
+    return per_class.withColumn("output_share", F.col("n_outputs") / month_total)
+
 
 def data_carrier_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Outputs whose script starts with ``6a``, with the data bytes they carry."""

@@ -413,3 +413,29 @@ def test_data_carrier_protocols(spark, sample):
     got = {(r.month, r.tag_hex): [r.n_outputs, r.data_bytes, r.total_value]
            for r in reports.data_carrier_protocols(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_script_type_adoption(spark, sample):
+    folder, chain = sample
+    first = {}
+    for h, r in chain.blocks.items():
+        for t in r["txs"]:
+            for j in range(len(t["outputs"])):
+                key = (t["txid"], j)
+                first[key] = min(first.get(key, chain.time[h]), chain.time[h])
+    classes = {r.script: r.script_type
+               for r in reports.script_reuse(spark, folder).select("script", "script_type").collect()}
+    want = defaultdict(lambda: [0, 0])
+    for key, (value, script) in chain.outpoints.items():
+        w = want[(_utc_day(first[key]).strftime("%Y-%m"), classes[script])]
+        w[0] += 1
+        w[1] += value
+    per_month = Counter()
+    for (month, _), (n, _) in want.items():
+        per_month[month] += n
+    got = {(r.month, r.script_type): (r.n_outputs, r.total_value, r.output_share)
+           for r in reports.script_type_adoption(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (n, v) in want.items():
+        assert got[k][:2] == (n, v)
+        assert got[k][2] == pytest.approx(n / per_month[k[0]])
