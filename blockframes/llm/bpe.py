@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +34,8 @@ from .text_arrays import slices
 
 #: Distinct words remembered between the batches of a task.
 REMEMBERED = 400_000
+#: Pairs looked up at once when the index is first filled.
+FILED = 500_000
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -98,9 +100,9 @@ def merge_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
     data = np.frombuffer(b"".join(words), np.uint8)
     ends = np.cumsum([len(w) for w in words])
     n = len(data)
-    symbol = v.inner[data]
+    symbol = v.inner.astype(np.int32)[data]
     symbol[ends - 1] = v.final[data[ends - 1]]
-    after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+    after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
     after[ends - 1] = -1
     before[np.r_[0, ends[:-1]]] = -1
     index: dict[int, list[np.ndarray]] = {}
@@ -108,7 +110,7 @@ def merge_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
 
     def file(at: np.ndarray) -> None:
         """Put the pairs that start at ``at`` into the index, by rank."""
-        key = symbol[at] * len(v.tokens) + symbol[after[at]]
+        key = symbol[at].astype(np.int64) * len(v.tokens) + symbol[after[at]]
         place = np.minimum(np.searchsorted(v.pairs, key), len(v.pairs) - 1)
         known = v.pairs[place] == key
         rank, at = v.ranks[place[known]], at[known]
@@ -125,7 +127,8 @@ def merge_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
 
     pair_of = np.empty(len(v.pairs), np.int64)
     pair_of[v.ranks] = v.pairs
-    file(np.flatnonzero(after >= 0))
+    for k in range(0, n, FILED):
+        file(k + np.flatnonzero(after[k:k + FILED] >= 0).astype(np.int32))
     while waiting:
         rank = heapq.heappop(waiting)
         at = np.unique(np.concatenate(index.pop(rank)))
@@ -210,7 +213,8 @@ class Encoder:
         self.ids = np.r_[self.ids, owned]
         self.offsets = np.r_[self.offsets, self.offsets[-1] + np.cumsum(count)]
 
-    def encode(self, column: pa.Array) -> pa.Array:
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, int, pa.ListArray]]:
+        """The tokens of a column, in slices of a bounded number of bytes with their first row and end."""
         texts = column.cast(pa.large_binary()).fill_null(b"")
         parts = list(slices(column))
         new: set[bytes] = set()
@@ -220,13 +224,12 @@ class Encoder:
         if len(self.number) + len(new) > REMEMBERED:
             self._forget()
         self.learn([w for w in new if w not in self.number])
-        out = []
+        del new
         for a, b in parts:
             words = [text.split() for text in texts[a:b].to_pylist()]
             number = np.fromiter((self.number[w] for some in words for w in some), np.int64)
             ids, at = gather(self.ids, self.offsets, number)
-            out.append(pa.ListArray.from_arrays(pa.array(at[np.cumsum([0, *map(len, words)])].astype(np.int32)), pa.array(ids)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            yield a, b, pa.ListArray.from_arrays(pa.array(at[np.cumsum([0, *map(len, words)])].astype(np.int32)), pa.array(ids))
 
 
 def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,30 +239,26 @@ def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[n
     return values[np.arange(at[-1]) + np.repeat(offsets[:-1][rows] - at[:-1], size)], at
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The tokens of ``text`` as an array of integers."""
+def decode(tokens: pa.ListArray, strings: pa.Array) -> pa.Array:
+    """The text of each list of tokens: their strings with single spaces between. Null counts as empty."""
+    tokens = tokens.cast(pa.list_(pa.int32())).fill_null([])
+    return pc.binary_join(pa.ListArray.from_arrays(
+        pc.subtract(tokens.offsets, tokens.offsets[0]), strings.take(tokens.flatten())), " ")
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for column in batches:
-            yield encoder.encode(column)
 
-    return encoded(text)
+def with_tokens(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``tokens`` (array of integers) of each document, and with ``decoded`` the tokens' text."""
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, strings = Encoder(vocabulary), pa.array(vocabulary.tokens)
+        for batch in batches:
+            for a, b, tokens in encoder.encode(batch["text"]):
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][a:b], "tokens": tokens} | (
+                    {"decoded": decode(tokens, strings)} if decoded else {}))
 
-def decode(tokens: Column, vocabulary: Vocabulary) -> Column:
-    """The text of an array of tokens: their strings with single spaces between. Null counts as empty."""
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        strings = pa.array(vocabulary.tokens)
-        for column in batches:
-            column = column.cast(pa.list_(pa.int32())).fill_null([])
-            yield pc.binary_join(pa.ListArray.from_arrays(
-                pc.subtract(column.offsets, column.offsets[0]), strings.take(column.flatten())), " ")
-
-    return decoded(tokens)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encoded, f"doc_id {id_type}, tokens array<int>" + ", decoded string" * decoded)
 
 
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -269,7 +268,7 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     one in the folder that the environment variable TOKENIZER_DIR names.
     """
     v = load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return (spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", encode(F.col("text"), v).alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                    F.sha2(decode(F.col("ids"), v), 256).alias("decoded_sha256")))
+    return (with_tokens(spark.read.parquet(f"{folder}/documents.parquet"), v, decoded=True)
+            .select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
