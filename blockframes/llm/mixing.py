@@ -90,7 +90,7 @@ def _exchange(state: Column, new: Column) -> Column:
 def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``id`` (``doc_id``, ``text_key``, and the number among equal rows),
+    Returns ``id`` (``doc_id``, ``text_key``, ``source`` and the number among equal rows),
     ``source, size, source_size, target, copies``.
     """
     sized = settle(
@@ -98,7 +98,7 @@ def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = S
                     F.xxhash64("text").alias("text_key"))
         .groupBy("doc_id", "text_key", "source", "size").agg(F.count("*").alias("rows"))
         .select("source", "size", "doc_id", "text_key", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("row"))
-        .select(F.struct("doc_id", "text_key", "row").alias("id"), "source", "size"), "sized-documents")
+        .select(F.struct("doc_id", "text_key", "source", "row").alias("id"), "source", "size"), "sized-documents")
     sources = settle(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units")),
                              weights, share, most), "source-targets")
     units = (sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
