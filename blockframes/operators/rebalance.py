@@ -3,46 +3,31 @@
 A round-robin ``repartition(n)`` starts every input partition at its own
 offset, so output counts can differ by up to the number of input partitions.
 For counts that differ by at most one, every record gets a global position:
-the per-partition counts (one row per input partition) give each partition's
-starting offset, and the position inside a partition comes from
-``monotonically_increasing_id``, whose low 33 bits count rows within the
-partition. Position modulo ``n`` is the target partition.
+its place within its partition, after all records of the partitions before.
+Position modulo ``n`` is the target partition.
 
-Hash partitioning sends a key to ``pmod(hash(key), n)``, the same Murmur3 hash
-that SQL's ``hash`` computes, so a small search over integers finds, for each
-target, a key that lands on it. Records are then shuffled once by that key;
-no record is decoded, changed or dropped.
+Where a record stands is written down with it first. Counting and placing then
+see the same partitions, even if the input would come out of its shuffles cut
+differently the second time. No record is decoded, changed or dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def landing_keys(spark: SparkSession, n: int) -> list[int]:
-    """For each partition ``t < n``, an integer key that hash partitioning sends to ``t``."""
-    found = (spark.range(0, 64 * n)
-             .select("id", F.expr(f"pmod(hash(id), {n})").alias("t"))
-             .groupBy("t").agg(F.min("id").alias("key"))
-             .orderBy("t").collect())
-    keys = [row["key"] for row in found]
-    if len(keys) != n:
-        raise RuntimeError(f"no landing key found for some of {n} partitions")
-    return keys
+from blockframes.session import settle
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """``df`` in exactly ``n`` partitions whose row counts differ by at most one."""
-    spark = df.sparkSession
-    tagged = df.select("*", F.spark_partition_id().alias("_pid"),
-                       F.monotonically_increasing_id().alias("_mid"))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    position = F.col("_offset") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    keys = F.array(*[F.lit(k).cast("bigint") for k in landing_keys(spark, n)])
-    # offsets has one row per input partition, a size the input layout bounds.
-    placed = (tagged.join(F.broadcast(offsets), "_pid")
-              .withColumn("_key", F.element_at(keys, (F.pmod(position, F.lit(n)) + 1).cast("int"))))
-    return placed.repartition(n, "_key").drop("_pid", "_mid", "_offset", "_key")
+    # The low 33 bits of the id count the rows of a partition.
+    placed = settle(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
+                    .select("row", F.shiftright("at", 33).alias("part"),
+                            F.col("at").bitwiseAND((1 << 33) - 1).alias("place")), "placed-records")
+    counts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    offsets = settle(counts.select("part", before.alias("before")), "partition-offsets")
+    target = F.pmod(F.col("before") + F.col("place"), F.lit(n)).cast("int")
+    return (placed.join(offsets, "part").repartitionById(n, target)
+            .select("row.*"))

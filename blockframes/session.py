@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions at run time, and turns a
@@ -79,3 +79,16 @@ def cut_lineage(df):
     """
     require_shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written table.
+
+    Later steps then read it instead of computing it again, also after an
+    executor is lost, and adaptive execution can split its large join keys,
+    which it can't do for the result of an aggregation.
+    """
+    require_shared_dir(df.sparkSession)
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
