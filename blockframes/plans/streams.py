@@ -54,9 +54,7 @@ def stream_publish(spark: SparkSession, root: str) -> DataFrame:
     """Payloads published as they stream in, skipping objects already stored."""
     state = _dir(spark, "stream-publish")
     w = Warehouse(spark, root)
-    payloads = (spark.readStream.schema("block_hash string, payload binary")
-                .option("pathGlobFilter", "block_payloads.parquet")
-                .option("maxFilesPerTrigger", 1).parquet(root))
+    payloads = arch.table_stream(spark, root, "block_payloads", "block_hash string, payload binary")
     listing = pub.inventory_listing(w.table("object_inventory"))
     publish_stream.stream_publish(spark, payloads, listing, f"{state}/store", state)
     return publish_stream.published_state(spark, state)

@@ -19,20 +19,24 @@ from blockframes.functions.codec import epoch_day, hex_str
 from blockframes.operators import spends, tables
 from blockframes.operators.decode import decode_records
 from blockframes.operators.vectors import block_vectors, packed_payloads
+from blockframes.sources.warehouse import union_sources
 
 RAW_SCHEMA = "raw binary"
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
+                 files_per_batch: int = 1) -> DataFrame:
+    """The files of ``<name>.parquet``, one file or a folder of part files, as a stream."""
+    # Spark takes a plain path for a folder; a pattern may match either.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet"))
+
+
 def read_archive_stream(spark: SparkSession, folder: str, names: tuple[str, ...],
                         files_per_batch: int = 1) -> DataFrame:
-    """``source, raw`` rows of the named ``<name>.parquet`` files of ``folder``, as a stream."""
-    pattern = "{" + ",".join(f"{n}.parquet" for n in names) + "}"
-    stream = (spark.readStream.schema(RAW_SCHEMA)
-              .option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(folder))
-    source = F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "")
-    return stream.select(source.alias("source"), "raw")
+    """``source, raw`` rows of the named tables of ``folder``, as one stream."""
+    return union_sources([table_stream(spark, folder, name, RAW_SCHEMA, files_per_batch)
+                          .select(F.lit(name).alias("source"), "raw") for name in names])
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
