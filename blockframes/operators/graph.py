@@ -30,8 +30,9 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("mn")).select(
-        "u", F.least("u", "mn").alias("m"))
+    # Written first, so that the join at a hub with very many neighbours can be split.
+    low = cut_lineage(both.groupBy("u").agg(F.min("v").alias("mn")).select(
+        "u", F.least("u", "mn").alias("m")))
     out = both.where(F.col("v") > F.col("u")).join(low, "u").select(
         F.col("v").alias("x"), F.col("m").alias("y"))
     return _undirected(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
@@ -78,7 +79,7 @@ def shortest_hops(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000_00
     joins only the newest frontier with the edges and drops nodes already
     reached, so total work is one pass over the reachable edges.
     """
-    edge_cols = edges.select("src", "dst").distinct()
+    edge_cols = cut_lineage(edges.select("src", "dst").distinct())
     reached = cut_lineage(seeds.select("node").distinct().withColumn("hops", F.lit(0).cast("bigint")))
     frontier = reached
     hop = 0
@@ -91,7 +92,9 @@ def shortest_hops(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000_00
                .join(reached.select("node"), "node", "left_anti")
                .withColumn("hops", F.lit(hop).cast("bigint")))
         frontier = cut_lineage(nxt)
-        reached = cut_lineage(reached.unionByName(frontier))
+        reached = reached.unionByName(frontier)
+        if hop % 10 == 0:
+            reached = cut_lineage(reached)
     return reached
 
 

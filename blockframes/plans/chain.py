@@ -39,11 +39,6 @@ class Chain:
     inputs: DataFrame
     outputs: DataFrame
 
-    def in_source(self, df: DataFrame, source: str) -> DataFrame:
-        """Rows of ``df`` (keyed by ``block_hash``) whose block has a valid record in ``source``."""
-        keys = self.blocks.where(F.array_contains("sources", source)).select("block_hash")
-        return df.join(keys, "block_hash", "left_semi")
-
 
 _lock = threading.Lock()
 _opened: dict[tuple, Chain] = {}
@@ -106,12 +101,16 @@ def chain_from_raw(spark: SparkSession, raw_blocks: DataFrame,
 
 
 def open_chain(spark: SparkSession, root: str, sources: tuple[str, ...] = ARCHIVES) -> Chain:
-    """The decoded chain of a warehouse folder's archives, decoded once per session."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), tuple(sources))
+    """The decoded chain of a warehouse folder's archives.
+
+    It is decoded once per session, and again when files have come or gone.
+    """
+    raw = Warehouse(spark, root).raw_blocks(*sources)
+    key = (spark.sparkContext.applicationId, tuple(sources), tuple(sorted(raw.inputFiles())))
     with _lock:
         found = _opened.get(key)
         if found is None:
-            found = chain_from_raw(spark, Warehouse(spark, root).raw_blocks(*sources))
+            found = chain_from_raw(spark, raw)
             _opened[key] = found
     return found
 

@@ -275,9 +275,15 @@ def stored_state(spark: SparkSession, payloads: DataFrame, inventory: DataFrame
 
 # --- Folding in a later crawl -----------------------------------------------
 
+PAYLOAD_BATCHES = "block_hash string, payload binary, batch int"
+
+
 def read_payload_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current ``block_hash, payload`` of an upserted payload table (latest batch wins)."""
-    batches = spark.read.parquet(table_dir)
+    """Current ``block_hash, payload`` of an upserted payload table (latest batch wins).
+
+    A folder in which a first write was stopped reads as an empty table.
+    """
+    batches = spark.read.schema(PAYLOAD_BATCHES).parquet(table_dir)
     return (batches.groupBy("block_hash")
             .agg(F.max_by("payload", "batch").alias("payload")))
 
@@ -295,7 +301,7 @@ def upsert_payloads(spark: SparkSession, fresh: DataFrame, table_dir: str) -> Da
     exists = _path_exists(spark, table_dir)
     if exists:
         current = read_payload_table(spark, table_dir).withColumnRenamed("payload", "old")
-        last = spark.read.parquet(table_dir).agg(F.max("batch")).first()[0] or 0
+        last = spark.read.schema(PAYLOAD_BATCHES).parquet(table_dir).agg(F.max("batch")).first()[0] or 0
     else:
         current = spark.createDataFrame([], "block_hash string, old binary")
         last = 0

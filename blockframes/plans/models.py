@@ -46,18 +46,23 @@ def propensity_pipeline() -> Pipeline:
     ])
 
 
-def held_out(df: DataFrame, fraction: float = 0.2):
-    """A deterministic split by outpoint hash: ``(train, test)``."""
-    bucket = F.pmod(F.xxhash64("txid", "output_index"), F.lit(1000)) < int(fraction * 1000)
-    return df.where(~bucket), df.where(bucket)
+def halves(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A deterministic split by outpoint hash."""
+    first = F.pmod(F.xxhash64("txid", "output_index"), F.lit(2)) == 0
+    return df.where(first), df.where(~first)
 
 
 def spend_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Unspent outpoints scored by the learned probability that they get spent."""
+    """Unspent outpoints scored by the learned probability that they get spent.
+
+    Each half of the outpoints is scored by a model that has learned from the
+    other half only.
+    """
     feats = outpoint_features(open_chain(spark, root)).cache()
-    model = propensity_pipeline().fit(feats)
-    scored = model.transform(feats.where(F.col("label") == 0.0))
-    return scored.select(hex_str("txid").alias("txid"), "output_index", "value", "script_type",
+    one, two = halves(feats)
+    scored = [propensity_pipeline().fit(learned).transform(other.where(F.col("label") == 0.0))
+              for learned, other in ((one, two), (two, one))]
+    return scored[0].unionByName(scored[1]).select(hex_str("txid").alias("txid"), "output_index", "value", "script_type",
                          "age_days", vector_to_array("probability")[1].alias("spend_probability"))
 
 
@@ -91,17 +96,21 @@ def tx_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction's largest robust z-score over its shape features, and which one.
 
     A feature's z-score is its distance from the median in units of 1.4826
-    times the median absolute deviation; a missing fee rate (an unvalued
+    times the median absolute deviation. Where more than half of all values are
+    equal, that deviation is zero and 1.2533 times the mean absolute deviation
+    takes its place; a feature that never varies scores zero. A missing fee rate (an unvalued
     input) scores as a fixed 3.5 on that feature, and a negative fee adds 10.
     """
     shapes = transaction_shapes(open_chain(spark, root)).cache()
     medians = shapes.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in SHAPE]).first()
     mads = shapes.agg(*[F.percentile_approx(F.abs(F.col(c) - medians[c]), 0.5, 10000).alias(c)
                         for c in SHAPE]).first()
+    means = shapes.agg(*[F.avg(F.abs(F.col(c) - medians[c])).alias(c) for c in SHAPE]).first()
     z = []
     for c in SHAPE:
-        scale = max((mads[c] or 0.0) * 1.4826, 1e-9)
-        value = F.abs(F.col(c) - F.lit(medians[c] or 0.0)) / F.lit(scale)
+        # Both factors make the deviation of a normal distribution its standard deviation.
+        scale = (mads[c] or 0.0) * 1.4826 or (means[c] or 0.0) * 1.2533
+        value = F.abs(F.col(c) - F.lit(medians[c] or 0.0)) / F.lit(scale) if scale else F.col(c) * 0
         z.append(F.struct(F.coalesce(value, F.lit(3.5)).alias("z"), F.lit(c).alias("feature")))
     worst = F.greatest(*z)
     penalty = F.when(F.col("fee") < 0, 10.0).otherwise(0.0)

@@ -24,6 +24,7 @@ from blockframes.operators.spends import input_values as value_inputs
 from blockframes.operators.vectors import (
     block_vectors as collect_vectors, entries_text, packed_payloads)
 from blockframes.plans.chain import Chain, open_chain
+from blockframes.session import settle
 from blockframes.sources.warehouse import Warehouse
 
 
@@ -648,9 +649,9 @@ def orphan_objects(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     inv = w.table("object_inventory").where(F.col("is_latest") & ~F.col("is_delete_marker"))
     named = w.table("block_payloads").select(object_key(F.col("block_hash")).alias("object_key"))
-    kind = (F.when(F.col("object_key").rlike("^networks/f9beb4d9/blocks/[0-9a-f]{64}/txins$"),
+    kind = (F.when(F.col("object_key").rlike("^networks/f9beb4d9/blocks/[0-9a-f]{64}/txins\\z"),
                    "txins")
-            .when(F.col("object_key").rlike("^networks/[0-9a-f]{8}/blocks/[0-9a-f]{64}/txins$"),
+            .when(F.col("object_key").rlike("^networks/[0-9a-f]{8}/blocks/[0-9a-f]{64}/txins\\z"),
                   "other_network")
             .otherwise("other"))
     return (inv.join(named, "object_key", "left_anti")
@@ -916,8 +917,9 @@ def _clusters(chain: Chain) -> DataFrame:
 
 def script_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Scripts spent together in one transaction, grouped transitively as likely one owner."""
-    cc = _clusters(_chain(spark, root))
-    sizes = cc.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    cc = settle(_clusters(_chain(spark, root)), "script-clusters")
+    # Written first, so that the join with a cluster of very many scripts can be split.
+    sizes = settle(cc.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
     return cc.join(sizes, "cluster_id").select(
         hex_str("script").alias("script"), hex_str("cluster_id").alias("cluster_id"),
         "cluster_size")
@@ -927,11 +929,11 @@ def cluster_balances(spark: SparkSession, root: str) -> DataFrame:
     """Unspent value per ownership cluster; a never-spent script is its own cluster."""
     chain = _chain(spark, root)
     utxo = ledger.unspent(chain.outputs, chain.inputs)
-    owned = (utxo.join(_clusters(chain), "script", "left")
-             .withColumn("cluster_id", F.coalesce("cluster_id", "script")))
-    per_script = owned.groupBy("cluster_id", "script").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("v"))
-    return (per_script.groupBy("cluster_id")
+    # Summed per script first, so a script with very many outputs meets its cluster as one row.
+    per_script = utxo.groupBy("script").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("v"))
+    return (per_script.join(_clusters(chain), "script", "left")
+            .withColumn("cluster_id", F.coalesce("cluster_id", "script"))
+            .groupBy("cluster_id")
             .agg(F.count(F.lit(1)).alias("n_scripts"), F.sum("n").alias("n_unspent"),
                  F.sum("v").alias("balance"))
             .withColumn("cluster_id", hex_str("cluster_id")))
