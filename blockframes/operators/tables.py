@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockframes.functions.codec import hex_str
+from blockframes.session import settle, shared_dir
 
 BLOCK_COLUMNS = [
     "block_hash", "magic", "block_length", "version", "prev_block_hash",
@@ -32,17 +33,27 @@ def distinct_blocks(records: DataFrame) -> DataFrame:
     Copies of a block (repeated, padded or wrong-length records) carry the same
     header and transactions; the copy with the smallest record digest is kept
     so the choice is deterministic. ``records`` counts the valid copies and
-    ``sources`` names the archives they came from. The aggregation combines
-    map-side, so a block repeated many times reaches the shuffle once per task.
+    ``sources`` names the archives they came from.
+
+    Repeated blocks are found from their hashes and digests alone. Blocks with a
+    single copy, nearly all of them, then pass without being grouped; while the
+    list of repeated hashes is small enough for Spark to broadcast, they aren't
+    shuffled either.
     """
     present = [c for c in BLOCK_COLUMNS if c in records.columns]
-    return (valid_records(records)
-            .groupBy("block_hash")
-            .agg(F.min_by(F.struct(*[c for c in present if c != "block_hash"]),
-                          F.col("record_sha256")).alias("b"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.array_sort(F.collect_set("source")).alias("sources"))
-            .select("block_hash", "b.*", "records", "sources"))
+    valid = valid_records(records)
+    repeated = (valid.groupBy("block_hash")
+                .agg(F.count(F.lit(1)).alias("records"), F.min("record_sha256").alias("chosen"),
+                     F.array_sort(F.collect_set("source")).alias("repeated_sources"))
+                .where("records > 1"))
+    if shared_dir(records.sparkSession):
+        repeated = settle(repeated, "repeated-blocks")
+    single = (valid.join(repeated.select("block_hash"), "block_hash", "left_anti")
+              .select(*present, F.lit(1).cast("bigint").alias("records"), F.array("source").alias("sources")))
+    chosen = (valid.join(repeated, "block_hash").where(F.col("record_sha256") == F.col("chosen"))
+              .select(*present, "records", F.col("repeated_sources").alias("sources"))
+              .dropDuplicates(["block_hash"]))
+    return single.unionByName(chosen)
 
 
 def with_block_stats(blocks: DataFrame) -> DataFrame:
