@@ -92,3 +92,26 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkTables:
+    """The intermediate tables of one computation, which removes them when it no longer reads them."""
+
+    def __init__(self) -> None:
+        self.written: list[DataFrame] = []
+
+    def settle(self, df: DataFrame, name: str) -> DataFrame:
+        self.written.append(settle(df, name))
+        return self.written[-1]
+
+    def drop(self, *kept: DataFrame) -> None:
+        """Delete all tables written here so far, but for ``kept``."""
+        for df in self.written:
+            if any(df is k for k in kept):
+                continue
+            files = df.inputFiles()
+            if files:
+                jvm, context = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc
+                folder = jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+                folder.getFileSystem(context.hadoopConfiguration()).delete(folder, True)
+        self.written = [k for k in self.written if any(k is x for x in kept)]
