@@ -116,25 +116,26 @@ def fingerprint(text: Column) -> Column:
     return made(text)
 
 
-def likeness_of(left: Column, right: Column) -> Column:
-    """How alike two fingerprints are, 0 to 1."""
-
-    @F.arrow_udf("double")
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(likeness(a, b))
-
-    return alike(left, right)
-
-
 def edit_report(texts: DataFrame) -> DataFrame:
     """Fingerprint documents, an edited version of each and another text, and compare them.
 
     ``texts`` has ``doc_id, text, edited, other``; null texts count as empty.
     """
-    made = texts.select(
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                rows = batch.slice(a, b - a)
+                own, edited, other = (fingerprints(rows[c], hasher) for c in ("text", "edited", "other"))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows[c] for c in ("doc_id", "n_chars", "edited_sha256")), own, edited,
+                     pa.array(likeness(own, edited)), pa.array(likeness(own, other))],
+                    ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select(
         "doc_id", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
-        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"), fingerprint(F.col("other")).alias("other"))
-    return made.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                       likeness_of(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                       likeness_of(F.col("fingerprint"), F.col("other")).alias("near_next"))
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), "text", "edited", "other").mapInArrow(
+        compared, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                  "near_edited double, near_next double")
