@@ -29,7 +29,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .work_tables import settle, sorted_groups
+from blockframes.session import settle
+
+from .work_tables import sorted_groups
 
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 2000
