@@ -22,7 +22,7 @@ from blockframes.operators.decode import block_headers_display
 from blockframes.operators.rebalance import rebalance
 from blockframes.operators.vectors import block_vectors, entries_text, packed_payloads
 from blockframes.plans.chain import Chain, chain_from_raw, open_chain
-from blockframes.session import cut_lineage, new_work_path, require_shared_dir
+from blockframes.session import cut_lineage, new_work_path, require_shared_dir, settle
 from blockframes.sources import sequencefile
 from blockframes.sources.warehouse import Warehouse
 
@@ -61,7 +61,7 @@ def run_input_values(spark: SparkSession, chain: Chain, out_dir: str,
     Writes ``<out_dir>/txout-values-by-block`` (``block_hash, payload``; Parquet,
     or a ``Text``/``BytesWritable`` SequenceFile with ``fmt='sequencefile'``) and
     ``<out_dir>/input-status`` (one row per input with its status). Malformed
-    records are dropped and counted. ``chain`` comes from :func:`chain_from_raw`
+    records are dropped and counted by reason in ``<out_dir>/malformed-records``. ``chain`` comes from :func:`chain_from_raw`
     over any archive input, or :func:`open_chain` over a warehouse folder.
     """
     values = spends.input_values(chain.inputs, chain.outputs)
@@ -80,7 +80,10 @@ def run_input_values(spark: SparkSession, chain: Chain, out_dir: str,
     else:
         rows.write.parquet(payload_path)
         written = spark.read.parquet(payload_path)
-    bad = chain.records.where(~F.col("valid")).count()
+    bad_path = f"{out_dir}/malformed-records"
+    (chain.records.where(~F.col("valid")).groupBy("source", "reason")
+     .agg(F.count(F.lit(1)).alias("records")).write.parquet(bad_path))
+    bad = spark.read.parquet(bad_path).agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
     return InputValuesResult(written, status, bad)
 
 
@@ -152,7 +155,7 @@ def run_text_reports(values: DataFrame, out_dir: str) -> DataFrame:
 def job_text_reports(spark: SparkSession, root: str) -> DataFrame:
     """Every block's ordered input values as readable text lines."""
     chain = open_chain(spark, root)
-    values = spends.input_values(chain.inputs, chain.outputs)
+    values = settle(spends.input_values(chain.inputs, chain.outputs), "input-values")
     return run_text_reports(values, _new_dir(spark, "text-reports"))
 
 
@@ -227,9 +230,9 @@ def run_publish(spark: SparkSession, payloads: DataFrame, listing: DataFrame,
     return pub.publish(spark, pub.object_manifest(payloads, network), listing, store_root)
 
 
-def store_listing(spark: SparkSession, inventory: DataFrame | None, store_root: str) -> DataFrame:
-    """The store as it is now: objects under ``store_root`` override the inventory's."""
-    written = pub.folder_listing(spark, store_root)
+def store_listing(payloads: DataFrame, inventory: DataFrame | None, store_root: str) -> DataFrame:
+    """The payloads' objects as they are now: those under ``store_root`` override the inventory's."""
+    written = settle(pub.named_listing(pub.object_manifest(payloads), store_root), "named-objects")
     if inventory is None:
         return written
     base = pub.inventory_listing(inventory).join(written.select("object_key"), "object_key",
@@ -252,7 +255,7 @@ def run_publish_resume(spark: SparkSession, payloads: DataFrame, inventory: Data
     No progress log is needed: objects already written carry the payload's
     digest and are skipped. Returns this run's plan (``action`` per key).
     """
-    return run_publish(spark, payloads, store_listing(spark, inventory, store_root), store_root)
+    return run_publish(spark, payloads, store_listing(payloads, inventory, store_root), store_root)
 
 
 def stored_state(spark: SparkSession, payloads: DataFrame, inventory: DataFrame | None,
@@ -266,7 +269,7 @@ def stored_state(spark: SparkSession, payloads: DataFrame, inventory: DataFrame
               .agg(F.count_distinct("md5").alias("n"),
                    F.min_by(F.struct("md5", "size"), "md5").alias("p"))
               .where(F.col("n") == 1))
-    now = store_listing(spark, inventory, store_root)
+    now = store_listing(payloads, inventory, store_root)
     return single.join(now, "object_key", "left").select(
         "object_key", F.col("etag").alias("md5"),
         F.when(F.col("etag") == F.col("p.md5"), F.col("p.size")).otherwise(F.col("size"))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockframes.sources import sequencefile
+
 ARCHIVES = ("block_archive", "late_blocks")
 
 
@@ -43,8 +45,11 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
 def read_archives(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
     """Several archive folders read as one ``source, raw`` input.
 
+    ``fmt`` is ``sequencefile`` or any format that Spark loads as a table.
+
     ``source`` is the path each record came from. Parquet archives are pruned
     to the ``raw`` column at the scan.
     """
-    return union_sources([spark.read.format(fmt).load(p).select(
-        F.lit(p).alias("source"), "raw") for p in paths])
+    return union_sources([
+        (sequencefile.read_raw_blocks(spark, p) if fmt == "sequencefile" else spark.read.format(fmt).load(p))
+        .select(F.lit(p).alias("source"), "raw") for p in paths])
