@@ -31,13 +31,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockframes.operators.graph import connected_components
+from blockframes.session import WorkTables
 
 from .text_arrays import SpanHasher, is_space, lower, mix, runs, slices, text_bytes
-from .work_tables import settle, sorted_groups
+from .work_tables import probably_in, sorted_groups
 
 #: MinHash values in a band.
 BAND_ROWS = 6
@@ -101,6 +102,11 @@ def signatures(members: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarra
     return out
 
 
+def _name(doc_id: str, text_key: Column) -> Column:
+    """What tells documents apart; the least one heads its group, and null ids come last."""
+    return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), text_key.alias("text_key"))
+
+
 def _sign(docs: DataFrame, words: int, bands: int) -> DataFrame:
     """Per document: its set's size, two hashes of the set, its band keys and its signature's low bytes."""
 
@@ -176,7 +182,7 @@ def _hub_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
 
 
 def _block_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int,
-                 stages: list[tuple[int, int, int]]) -> DataFrame:
+                 stages: list[tuple[int, int, int]], work: WorkTables) -> DataFrame:
     """Links between different components of the same bucket, as pairs of components.
 
     ``members`` has ``bucket, node, component``. Of all true links only as many
@@ -184,17 +190,21 @@ def _block_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, words:
     """
     sized = members.join(nodes.select("node", "n_shingles"), "node")
     # In most buckets everything is connected by now: only the others go on.
-    parts = sized.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    mixed = settle(parts.groupBy("bucket").agg(
+    parts = sized.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    # Similar nodes share several buckets, often with nobody else in them: one bucket of each such set is enough.
+    mixed = work.settle(parts.groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"),
-        F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.sum("n").alias("n"), F.sum("size").alias("size"), F.bit_xor("who").alias("who"),
         F.max(F.struct("n", "component", "size")).alias("most")).where("parts > 1")
+        .groupBy("who", "n", "size").agg(F.min(F.struct("bucket", "main", "most")).alias("first"))
+        .select("n", "size", "first.*")
         .select("bucket", "main",
                 F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("size") / BLOCK_MEMBERS)).cast("int").alias("blocks"),
                 F.ceil(F.greatest((F.col("n") - F.col("most.n")) / BLOCK_NODES,
                                   (F.col("size") - F.col("most.size")) / BLOCK_MEMBERS)).cast("int").alias("probe_blocks")),
         "mixed-buckets")
-    rows = settle(members.join(mixed, "bucket"), "mixed-members")
+    rows = work.settle(members.join(mixed, "bucket"), "mixed-members")
 
     def dealt(own: str, other: str) -> tuple:
         return (F.pmod(F.xxhash64("node"), own).alias("own"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
@@ -253,39 +263,43 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mi
 
     ``component_id`` is the smallest ``doc_id`` of the document's group, its
     own if it is linked with nothing. ``text_key`` is ``xxhash64`` of the text;
-    ``chosen`` is the smallest ``(doc_id, text_key)`` of the group.
+    ``chosen`` names the document with the smallest ``(doc_id, text_key)`` of the
+    group; null ids come last.
     """
-    docs = docs.select("doc_id", "text")
+    docs, work = docs.select("doc_id", "text"), WorkTables()
     bands = bands_for(percent, miss)
     stages = _stages(bands * BAND_ROWS, percent, miss)
-    signed = settle(_sign(docs, words, bands), "signatures")
-    nodes = settle(signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("chosen"), F.first("n_shingles").alias("n_shingles"),
+    signed = work.settle(_sign(docs, words, bands), "signatures")
+    nodes = work.settle(signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+        F.min(_name("doc_id", F.col("text_key"))).alias("chosen"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    hubs = settle(buckets.groupBy("bucket").agg(
+    hubs = work.settle(buckets.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("node", "bucket").alias("rank"), "node"))["node"].alias("hub"), F.count("*").alias("n"))
         .where("n > 1").select("bucket", "hub"), "shared-buckets")
-    members = settle(buckets.join(hubs, "bucket"), "bucket-members")
-    shared = settle(members.select("node").distinct().join(nodes.select("node", "chosen"), "node"), "shared-nodes")
-    source = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").alias("d")
-    texts = settle(source.join(shared.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.chosen.doc_id"))
+    members = work.settle(buckets.join(hubs, "bucket"), "bucket-members")
+    shared = work.settle(members.select("node").distinct().join(nodes.select("node", "chosen"), "node"), "shared-nodes")
+    wanted = probably_in(shared.select(F.xxhash64("chosen.doc_id", "chosen.text_key").alias("key")))
+    source = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+              .where(wanted(F.xxhash64("doc_id", "text_key"))).alias("d"))
+    texts = work.settle(source.join(shared.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.chosen.doc_id"))
                                & (F.col("d.text_key") == F.col("s.chosen.text_key")))
                    .select("node", "text").dropDuplicates(["node"]), "shared-texts")
     pairs = members.where("node != hub").select("node", "hub").distinct()
-    links = settle(_hub_links(pairs, nodes, texts, words, percent, stages), "hub-links")
-    first = settle(connected_components(shared, links), "components")
-    rest = settle(_block_links(members.select("bucket", "node").join(first, "node"), nodes, texts, words, percent, stages),
-                  "block-links")
+    links = work.settle(_hub_links(pairs, nodes, texts, words, percent, stages), "hub-links")
+    first = work.settle(connected_components(shared, links), "components")
+    rest = work.settle(_block_links(members.select("bucket", "node").join(first, "node"), nodes, texts, words, percent, stages, work),
+                       "block-links")
     merged = connected_components(first.select(F.col("component").alias("node")), rest)
     groups = (first.join(merged.toDF("component", "group"), "component").select("node", "group"))
-    groups = settle(nodes.select("node", "set_a", "set_b", "chosen").join(groups, "node", "left")
+    groups = work.settle(nodes.select("node", "set_a", "set_b", "chosen").join(groups, "node", "left")
                     .select("set_a", "set_b", "chosen", F.coalesce("group", "node").alias("group")), "groups")
-    least = settle(groups.groupBy("group").agg(F.min("chosen").alias("chosen")), "group-heads")
-    heads = settle(groups.drop("chosen").join(least, "group").select("set_a", "set_b", "chosen"), "set-heads")
-    own = F.struct("doc_id", "text_key")
+    least = work.settle(groups.groupBy("group").agg(F.min("chosen").alias("chosen")), "group-heads")
+    heads = work.settle(groups.drop("chosen").join(least, "group").select("set_a", "set_b", "chosen"), "set-heads")
+    work.drop(signed, heads)
+    own = _name("doc_id", F.col("text_key"))
     return (signed.select("doc_id", "text_key", "n_shingles", "set_a", "set_b").join(heads, ["set_a", "set_b"], "left")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("chosen", own).alias("chosen"))
             .withColumn("component_id", F.col("chosen.doc_id")))
@@ -295,7 +309,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, mis
     """``docs`` with one document of each group: the one with the smallest id. All columns stay as they are."""
     heads = near_duplicate_groups(docs, words, percent, miss).select("chosen").distinct()
     rows = docs.select(F.struct("*").alias("row")).select(
-        "row", F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_key")).alias("chosen"))
+        "row", _name("row.doc_id", F.xxhash64("row.text")).alias("chosen"))
     return rows.join(heads, "chosen").dropDuplicates(["chosen"]).select("row.*")
 
 

@@ -29,8 +29,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockframes.session import WorkTables
+
 from .text_arrays import SpanHasher, mix, slices, text_bytes
-from .work_tables import settle
+from .work_tables import probably_in
 
 #: Bytes of a gram, the unit that leaders are chosen from.
 GRAM = 16
@@ -113,25 +115,29 @@ def repeated_ranges(docs: DataFrame, width: int) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; a range is ``begin`` and ``end`` in bytes.
     """
-    docs = docs.select(reference().alias("ref"), "text")
+    docs, work = docs.select(reference().alias("ref"), "text"), WorkTables()
     runs = _runs(docs, width)
-    cores = settle(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
-    runs = settle(runs.join(cores, "core"), "suffix-runs")
-    kinds = settle(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("ref", "first", "last")).alias("run")),
+    cores = work.settle(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
+    runs = work.settle(runs.join(cores, "core"), "suffix-runs")
+    kinds = work.settle(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("ref", "first", "last")).alias("run")),
                    "run-kinds")
     # A run that nobody equals may still hold suffixes that another kind with the same core has too.
-    mixed = settle(kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    mixed = work.settle(kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
                    .where("kinds > 1 and least = 1").select("core"), "mixed-cores")
-    asked = settle(kinds.join(mixed, "core").select("run.*", (F.col("n") == 1).alias("alone")), "mixed-runs")
-    contexts = settle(docs.dropDuplicates(["ref"]).join(asked, "ref").select("ref", "first", "alone", F.expr(
+    asked = work.settle(kinds.join(mixed, "core").select("run.*", (F.col("n") == 1).alias("alone")), "mixed-runs")
+    wanted = probably_in(asked.select("ref"))
+    contexts = work.settle(docs.where(wanted(F.col("ref"))).dropDuplicates(["ref"]).join(asked, "ref").select("ref", "first", "alone", F.expr(
         f"substring(cast(text as binary), first + 1, last - first + {width})").alias("context")), "run-contexts")
-    shared = settle(_suffixes(contexts, width).groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix"),
+    shared = work.settle(_suffixes(contexts, width).groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix"),
                     "repeated-suffixes")
     single = (_suffixes(contexts.where("alone"), width).join(shared, "suffix").groupBy("ref", "first")
               .agg(F.min("at").alias("begin"), (F.max("at") + width).alias("end")).select("ref", "begin", "end"))
     alone = kinds.where("n = 1").select("run.ref", "run.first")
     equal = runs.join(alone, ["ref", "first"], "left_anti").select("ref", F.col("first").alias("begin"), (F.col("last") + width).alias("end"))
-    return equal.unionByName(single).groupBy("ref").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    ranges = work.settle(equal.unionByName(single).groupBy("ref").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")),
+                         "repeated-ranges")
+    work.drop(ranges)
+    return ranges
 
 
 def cut(text: Column, ranges: Column, characters: bool = False) -> Column:
@@ -172,7 +178,7 @@ def cut(text: Column, ranges: Column, characters: bool = False) -> Column:
 
 def cut_repeats(docs: DataFrame, width: int) -> DataFrame:
     """``docs`` with all repeated passages removed from ``text``; other columns and all rows stay as they are."""
-    ranges = settle(repeated_ranges(docs, width), "repeated-ranges")
+    ranges = repeated_ranges(docs, width)
     rows = docs.select(F.struct("*").alias("row")).select("row", reference("row.doc_id", "row.text").alias("ref"))
     found = rows.join(ranges, "ref", "left").select("row", F.when(F.col("ranges").isNotNull(), cut(
         F.col("row.text"), F.col("ranges"), characters=True)["kept"].cast("string")).alias("kept"))
@@ -182,7 +188,7 @@ def cut_repeats(docs: DataFrame, width: int) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 400-byte string that occurs twice from the documents of a folder, and report what went."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ranges = settle(repeated_ranges(docs, 400), "repeated-ranges")
+    ranges = repeated_ranges(docs, 400)
     return (docs.withColumn("ref", reference()).join(ranges, "ref", "left")
             .select("doc_id", cut(F.col("text"), F.col("ranges")).alias("cut"))
             .select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")))

@@ -1,26 +1,17 @@
-"""Intermediate tables and sorted groups that several operators share."""
+"""Sorted groups and key filters that several operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blockframes.session import new_work_path, require_shared_dir
 
-
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and return the written table.
-
-    Later steps then read it instead of computing it again, also after an
-    executor is lost, and adaptive execution can split its large join keys.
-    """
-    require_shared_dir(df.sparkSession)
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+#: 64-bit words of a key filter: 8 MB, whatever the number of keys.
+FILTER_WORDS = 1 << 20
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -40,3 +31,27 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         held.append(batch.slice(cuts[-2]))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def probably_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test for 64-bit hashes that is true for all ``keys`` (one column) and false for most others.
+
+    It goes before a join, so that rows without a partner are not shuffled. The
+    filter has a fixed size and is safe to broadcast. Far more keys than it has
+    bits only make it let more rows through, which the join then drops.
+    """
+    key = F.col(keys.columns[0])
+    words = (keys.select(F.pmod(key, F.lit(FILTER_WORDS)).alias("word"),
+                         F.expr(f"shiftleft(1L, cast(shiftrightunsigned({keys.columns[0]}, 58) as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    held = np.zeros(FILTER_WORDS, np.int64)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(held)
+
+    @F.arrow_udf("boolean")
+    def test(column: pa.Array) -> pa.Array:
+        k = np.asarray(column)
+        bit = (k.view(np.uint64) >> np.uint64(58)).astype(np.int64)
+        return pa.array((shared.value[k % FILTER_WORDS] >> bit) & 1 == 1)
+
+    return test
