@@ -17,6 +17,11 @@ and whatever is alone in its group after a digit leaves the sort:
 
 Grouping by a digit is a counted aggregation, so a passage that a third of all
 texts share is combined before it moves. Digits are compared by 64-bit hashes.
+
+With ``words``, ``width`` counts words: a suffix starts at each word, and a byte
+is repeated if it lies in ``width`` consecutive words that also stand somewhere
+else, with the same white space between them. Neighbouring short repeats never
+add up to a long one.
 Null and empty texts have nothing to remove. Repeated rows repeat each other.
 """
 
@@ -31,62 +36,81 @@ from pyspark.sql import functions as F
 
 from blockframes.session import WorkTables
 
-from .text_arrays import SpanHasher, mix, slices, text_bytes
+from .text_arrays import SpanHasher, is_space, mix, runs, slices, text_bytes
 from .work_tables import probably_in
 
-#: Bytes of a gram, the unit that leaders are chosen from.
-GRAM = 16
+#: Bytes or words of a gram, the unit that leaders are chosen from.
+GRAM, GRAM_WORDS = 16, 3
 
 
-def reach_for(width: int) -> int:
+def reach_for(width: int, gram: int = GRAM) -> int:
     """How many first positions of a suffix its leader is chosen from: a power of two."""
-    if width < 3 * GRAM:
-        raise ValueError(f"width must be at least {3 * GRAM}")
+    if width < 3 * gram:
+        raise ValueError(f"width must be at least {3 * gram}")
     return 1 << ((width // 3).bit_length() - 1)
 
 
-def led_suffixes(column: pa.Array, width: int, hasher: SpanHasher) -> tuple[np.ndarray, ...]:
+def _positions(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every byte or word, and the rows' offsets among them."""
+    if words:
+        return runs(~is_space(data), offsets)
+    each = np.arange(len(data) + 1)
+    return each[:-1], each[1:], offsets
+
+
+def _starting(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position and row of every suffix that has ``width`` positions in its row."""
+    size = np.maximum(np.diff(bounds) - width + 1, 0)
+    before = np.r_[0, np.cumsum(size)]
+    return np.arange(before[-1]) + np.repeat(bounds[:-1] - before[:-1], size), np.repeat(np.arange(len(size)), size)
+
+
+def led_suffixes(column: pa.Array, width: int, hasher: SpanHasher, words: bool = False) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring suffixes with the same leader.
 
-    For each run: row number, first and last suffix (in bytes from the start of
-    the text), the first digit and the second digit.
+    For each run: row number, first byte and end of all that its suffixes
+    contain (from the start of the text), the first digit and the second digit.
     """
     data, offsets = text_bytes(column)
     hasher.read(data)
-    size = np.maximum(np.diff(offsets) - width + 1, 0)
-    total = int(size.sum())
-    if not total:
+    starts, ends, bounds = _positions(data, offsets, words)
+    at, row = _starting(bounds, width)
+    if not len(at):
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    reach, low = reach_for(width), np.uint64(0xFFFFFFFF)
-    rank = (hasher.windows(GRAM) & ~low) | np.arange(len(data) - GRAM + 1, dtype=np.uint64)
+    gram = GRAM_WORDS if words else GRAM
+    reach, low = reach_for(width, gram), np.uint64(0xFFFFFFFF)
+    grams = hasher.spans(starts[:1 - gram], ends[gram - 1:]) if words else hasher.windows(gram)
+    rank = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     span = 1
     while span < reach:
         rank = np.minimum(rank[:-span], rank[span:])
         span *= 2
-    at = np.arange(total) + np.repeat(offsets[:-1] - np.r_[0, np.cumsum(size)[:-1]], size)
     leader = (rank[at] & low).astype(np.int64)
-    begin = np.flatnonzero(np.r_[True, (leader[1:] != leader[:-1]) | (at[1:] != at[:-1] + 1)])
-    first, last, leader = at[begin], at[np.r_[begin[1:], total] - 1], leader[begin]
-    row = np.searchsorted(offsets, first, side="right") - 1
-    whole = mix(hasher.spans(first, last + width) * np.uint64(7) + (leader - first).astype(np.uint64))
-    return row, first - offsets[row], last - offsets[row], hasher.spans(leader, leader + width - reach + 1), whole
+    new = np.flatnonzero(np.r_[True, (leader[1:] != leader[:-1]) | (at[1:] != at[:-1] + 1)])
+    first, last, leader, row = at[new], at[np.r_[new[1:], len(at)] - 1], leader[new], row[new]
+    begin, end = starts[first], ends[last + width - 1]
+    whole = mix(hasher.spans(begin, end) * np.uint64(7) + (leader - first).astype(np.uint64))
+    return row, begin - offsets[row], end - offsets[row], hasher.spans(starts[leader], ends[leader + width - reach]), whole
 
 
-def _runs(docs: DataFrame, width: int) -> DataFrame:
+def _runs(docs: DataFrame, width: int, words: bool) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
             for a, b in slices(batch["text"]):
-                row, first, last, core, whole = led_suffixes(batch["text"][a:b], width, hasher)
+                row, begin, end, core, whole = led_suffixes(batch["text"][a:b], width, hasher, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["ref"][a:b].take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
-                     pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))], ["ref", "first", "last", "core", "whole"])
+                    [batch["ref"][a:b].take(pa.array(row)), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
+                     pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))], ["ref", "begin", "end", "core", "whole"])
 
-    return docs.mapInArrow(found, "ref long, first int, last int, core long, whole long")
+    return docs.mapInArrow(found, "ref long, begin int, end int, core long, whole long")
 
 
-def _suffixes(contexts: DataFrame, width: int) -> DataFrame:
-    """Every single suffix of ``ref, first, context`` rows, with the hash of its first ``width`` bytes."""
+def _suffixes(contexts: DataFrame, width: int, words: bool) -> DataFrame:
+    """Every single suffix of ``ref, run, context`` rows, with the hash of its first ``width`` bytes or words.
+
+    ``run`` is where the context begins in its text.
+    """
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -94,15 +118,16 @@ def _suffixes(contexts: DataFrame, width: int) -> DataFrame:
             for a, b in slices(batch["context"]):
                 data, offsets = text_bytes(batch["context"][a:b])
                 hasher.read(data)
-                n = np.diff(offsets) - width + 1
-                step = np.arange(n.sum()) - np.repeat(np.r_[0, np.cumsum(n)[:-1]], n)
-                at, row = step + np.repeat(offsets[:-1], n), np.repeat(np.arange(b - a), n)
-                ref, first = (np.asarray(batch[c][a:b])[row] for c in ("ref", "first"))
+                starts, ends, bounds = _positions(data, offsets, words)
+                at, row = _starting(bounds, width)
+                begin, end = starts[at], ends[at + width - 1]
+                ref, run = (np.asarray(batch[c][a:b])[row] for c in ("ref", "run"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hasher.spans(at, at + width).view(np.int64)), pa.array(ref), pa.array(first),
-                     pa.array((first + step).astype(np.int32))], ["suffix", "ref", "first", "at"])
+                    [pa.array(hasher.spans(begin, end).view(np.int64)), pa.array(ref), pa.array(run),
+                     *(pa.array((run + x - offsets[row]).astype(np.int32)) for x in (begin, end))],
+                    ["suffix", "ref", "run", "begin", "end"])
 
-    return contexts.mapInArrow(single, "suffix long, ref long, first int, at int")
+    return contexts.mapInArrow(single, "suffix long, ref long, run int, begin int, end int")
 
 
 def reference(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -110,30 +135,30 @@ def reference(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def repeated_ranges(docs: DataFrame, width: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, width: int, words: bool = False) -> DataFrame:
     """``ref, ranges`` for each document with repeated bytes; ranges may overlap.
 
     ``docs`` has ``doc_id`` and ``text``; a range is ``begin`` and ``end`` in bytes.
     """
     docs, work = docs.select(reference().alias("ref"), "text"), WorkTables()
-    runs = _runs(docs, width)
-    cores = work.settle(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
-    runs = work.settle(runs.join(cores, "core"), "suffix-runs")
-    kinds = work.settle(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("ref", "first", "last")).alias("run")),
+    found = _runs(docs, width, words)
+    cores = work.settle(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
+    found = work.settle(found.join(cores, "core"), "suffix-runs")
+    kinds = work.settle(found.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("ref", "begin", "end")).alias("run")),
                    "run-kinds")
     # A run that nobody equals may still hold suffixes that another kind with the same core has too.
     mixed = work.settle(kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
                    .where("kinds > 1 and least = 1").select("core"), "mixed-cores")
     asked = work.settle(kinds.join(mixed, "core").select("run.*", (F.col("n") == 1).alias("alone")), "mixed-runs")
     wanted = probably_in(asked.select("ref"))
-    contexts = work.settle(docs.where(wanted(F.col("ref"))).dropDuplicates(["ref"]).join(asked, "ref").select("ref", "first", "alone", F.expr(
-        f"substring(cast(text as binary), first + 1, last - first + {width})").alias("context")), "run-contexts")
-    shared = work.settle(_suffixes(contexts, width).groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix"),
+    contexts = work.settle(docs.where(wanted(F.col("ref"))).dropDuplicates(["ref"]).join(asked, "ref").select(
+        "ref", F.col("begin").alias("run"), "alone", F.expr("substring(cast(text as binary), begin + 1, end - begin)").alias("context")), "run-contexts")
+    shared = work.settle(_suffixes(contexts, width, words).groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix"),
                     "repeated-suffixes")
-    single = (_suffixes(contexts.where("alone"), width).join(shared, "suffix").groupBy("ref", "first")
-              .agg(F.min("at").alias("begin"), (F.max("at") + width).alias("end")).select("ref", "begin", "end"))
-    alone = kinds.where("n = 1").select("run.ref", "run.first")
-    equal = runs.join(alone, ["ref", "first"], "left_anti").select("ref", F.col("first").alias("begin"), (F.col("last") + width).alias("end"))
+    single = (_suffixes(contexts.where("alone"), width, words).join(shared, "suffix").groupBy("ref", "run")
+              .agg(F.min("begin").alias("begin"), F.max("end").alias("end")).select("ref", "begin", "end"))
+    alone = kinds.where("n = 1").select("run.ref", "run.begin")
+    equal = found.join(alone, ["ref", "begin"], "left_anti").select("ref", "begin", "end")
     ranges = work.settle(equal.unionByName(single).groupBy("ref").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")),
                          "repeated-ranges")
     work.drop(ranges)
@@ -176,9 +201,12 @@ def cut(text: Column, ranges: Column, characters: bool = False) -> Column:
     return without(text, ranges)
 
 
-def cut_repeats(docs: DataFrame, width: int) -> DataFrame:
-    """``docs`` with all repeated passages removed from ``text``; other columns and all rows stay as they are."""
-    ranges = repeated_ranges(docs, width)
+def cut_repeats(docs: DataFrame, width: int, words: bool = False) -> DataFrame:
+    """``docs`` with all repeated passages of ``width`` bytes or ``words`` and more removed from ``text``.
+
+    Other columns and all rows stay as they are.
+    """
+    ranges = repeated_ranges(docs, width, words)
     rows = docs.select(F.struct("*").alias("row")).select("row", reference("row.doc_id", "row.text").alias("ref"))
     found = rows.join(ranges, "ref", "left").select("row", F.when(F.col("ranges").isNotNull(), cut(
         F.col("row.text"), F.col("ranges"), characters=True)["kept"].cast("string")).alias("kept"))

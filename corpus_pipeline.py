@@ -6,7 +6,7 @@ keep the columns of ``docs``:
 
 1. drop documents that the quality classifier rejects;
 2. keep one document of each group of near-duplicates;
-3. cut passages of about 50 words and more that occur more than once;
+3. cut passages of over 50 words that occur more than once;
 4. mix the sources to their target weights, so documents may repeat;
 5. turn the texts into tokens and check that they decode.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from blockframes.llm import bpe, mixing, near_duplicates, quality, repeated_text
 from blockframes.session import settle
 
-#: Bytes of a repeated passage: 50 words are hardly ever shorter.
-PASSAGE_BYTES = 200
+#: Words of the shortest repeated passage that is cut.
+PASSAGE_WORDS = 51
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return repeated_text.cut_repeats(docs, PASSAGE_BYTES)
+    return repeated_text.cut_repeats(docs, PASSAGE_WORDS, words=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

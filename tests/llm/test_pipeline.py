@@ -27,3 +27,10 @@ def test_stages_take_effect_and_keep_columns(spark, scratch):
     assert clean <= kept["near-duplicates"].keys() and 2000 not in kept["near-duplicates"]
     assert shared not in kept["repeated passages"][2001] and kept["repeated passages"][1] == good[1][1]
     assert set(docs.columns) == {"doc_id", "tokens", "n_tokens", "decoded"} and docs.where("n_tokens > 0").count() > 300
+
+
+def test_passages_are_measured_in_words(spark, scratch):
+    few, letters = prose(1, 50), " ".join("abcdefghijklmnopqrstuvwxyz"[k * k % 26] for k in range(51))
+    rows = [(k, f"{prose(10 + k, 30)} {few} {prose(20 + k, 30)} {letters} {prose(30 + k, 30)}", "en", "a", 0) for k in range(2)]
+    cut = pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert {r.doc_id: r.text for r in cut.collect()} == {r[0]: r[1].replace(letters, "") for r in rows}
