@@ -306,11 +306,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mi
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id. All columns stay as they are."""
-    heads = near_duplicate_groups(docs, words, percent, miss).select("chosen").distinct()
-    rows = docs.select(F.struct("*").alias("row")).select(
+    """``docs`` with one document of each group: the one with the smallest id. All columns stay as they are.
+
+    Every row without words stays, also if it is repeated.
+    """
+    heads = near_duplicate_groups(docs, words, percent, miss).where("n_shingles > 0").select("chosen").distinct()
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.where(worded).select(F.struct("*").alias("row")).select(
         "row", _name("row.doc_id", F.xxhash64("row.text")).alias("chosen"))
-    return rows.join(heads, "chosen").dropDuplicates(["chosen"]).select("row.*")
+    return rows.join(heads, "chosen").dropDuplicates(["chosen"]).select("row.*").union(docs.where(~worded))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,12 @@ def test_one_document_of_each_group_stays_with_all_columns(spark):
     assert {(r.doc_id, r.row, r.chosen) for r in kept.collect()} == {(k, f"row {k}", 7) for k in (1, 2, 4, 5, None)}
 
 
+def test_every_row_without_words_stays(spark):
+    rows = [(None, None)] * 3 + [(1, " \n")] * 2 + [(None, "")] * 2 + [(2, prose(1, 50))] * 2
+    kept = [(r.doc_id, r.text) for r in nd.drop_near_duplicates(documents(spark, rows)).collect()]
+    assert Counter(kept) == Counter(rows[:-1])
+
+
 def test_empty_table(spark):
     assert nd.near_duplicate_groups(documents(spark, [])).count() == 0
 
