@@ -133,14 +133,21 @@ def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = S
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES) -> DataFrame:
-    """``docs`` mixed: each row as often as the mix takes it, with all columns as they are."""
-    taken = copies(docs, weights, share, most).groupBy("id.doc_id", "id.text_key", "source").agg(F.sum("copies").alias("copies"))
-    taken = taken.where("copies > 0").toDF("taken_id", "taken_key", "taken_source", "copies")
+    """``docs`` mixed: each row as often as the mix takes it, with all columns as they are.
+
+    Rows with equal id, text and source share their copies evenly, so what they hold in other columns stays.
+    """
+    taken = copies(docs, weights, share, most).groupBy("id.doc_id", "id.text_key", "source").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    taken = taken.where("copies > 0").toDF("taken_id", "taken_key", "taken_source", "copies", "rows")
     rows = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.text"))
+    others = F.xxhash64(*(F.col("row")[c].cast("string") for c in docs.columns if c != "text"))
+    place = F.row_number().over(Window.partitionBy("taken_id", "taken_key", "taken_source").orderBy(others))
+    own = F.floor(F.col("copies") / F.col("rows")) + (F.col("place") <= F.col("copies") % F.col("rows")).cast("int")
     return (rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("taken_id")) & (F.col("key") == F.col("taken_key"))
                       & F.col("row.source").eqNullSafe(F.col("taken_source")))
-            .withColumn("place", F.row_number().over(Window.partitionBy("taken_id", "taken_key", "taken_source").orderBy(F.lit(1))))
-            .where("place = 1").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+            .withColumn("place", place).withColumn("own", own.cast("int")).where("own > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("own"))).alias("copy"))
             .select("row.*"))
 
 

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from blockframes.llm import mixing
 
@@ -58,6 +59,14 @@ def test_rows_are_repeated_whole_and_reruns_agree(spark):
     assert set(first) <= set(map(tuple, docs.collect())) and max(first.values()) <= 4
 
 
+def test_equal_texts_keep_their_other_columns(spark):
+    docs = documents(spark, [(1, "same words here")] * 5 + [(None, None)] * 4).withColumn("lang", F.monotonically_increasing_id().cast("string"))
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    assert Counter(mixing.mix_sources(docs, weights=(1,), share=1).collect()) == Counter(docs.collect())
+    taken = Counter(r.lang for r in mixing.mix_sources(docs.where("doc_id = 1"), weights=(1,), share=1.4).collect())
+    assert len(taken) == 5 and max(taken.values()) == 2 and 6 <= sum(taken.values()) <= 8
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(documents(spark, [])).count() == 0
     assert mixing.copies(documents(spark, [(1, ""), (2, None)])).count() == 2
