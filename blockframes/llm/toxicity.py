@@ -34,8 +34,6 @@ TERMS = 400
 LEAST_SHARE = 0.002
 #: Beginnings of words, in bytes of UTF-8.
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 9)
-#: Terms are told apart by this many bits of their hash.
-TERM_BITS = 24
 #: Strength of the pull of weights to zero; many terms are accidents of the sample.
 DECAY = 0.02
 #: A document counts as toxic from this score on.
@@ -60,18 +58,21 @@ def _lower(data: np.ndarray) -> np.ndarray:
 
 
 def terms(column: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and term of every word and beginning of a word, with repeats."""
+    """Row number and term of every word and beginning of a word, with repeats.
+
+    A term is the 64-bit hash of its bytes; a whole word is the same term as that beginning of a longer one.
+    """
     data, offsets = text_bytes(column)
     data = _lower(data)
     starts, ends, at = runs(_letters(data), offsets)
     hasher.read(data)
     row = np.repeat(np.arange(len(column)), np.diff(at))
-    rows, hashes = [row], [hasher.spans(starts, ends) ^ np.uint64(0xFF)]
+    rows, hashes = [row], [hasher.spans(starts, ends)]
     for n in BEGINNINGS:
         long = ends - starts > n
         rows.append(row[long])
         hashes.append(hasher.spans(starts[long], starts[long] + n))
-    return np.concatenate(rows), (np.concatenate(hashes) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
 def presence(column: pa.Array, known: np.ndarray, hasher: SpanHasher) -> np.ndarray:
@@ -105,8 +106,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, drawn = (np.asarray(batch[name]) for name in ("toxic", "drawn"))
         for a, b in slices(batch["text"]):
             row, term = terms(batch["text"][a:b], hasher)
-            pairs = np.unique(row << TERM_BITS | term)
-            row, (term, at) = pairs >> TERM_BITS, np.unique(pairs & ((1 << TERM_BITS) - 1), return_inverse=True)
+            term, at = np.unique(term, return_inverse=True)
+            at, row = np.divmod(np.unique(at * (b - a) + row), b - a)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(term)] + [pa.array(np.bincount(at, x[a:b][row], len(term)).astype(np.int64))
                                     for x in (toxic, drawn)], ["term", "toxic", "drawn"])
