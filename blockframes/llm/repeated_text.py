@@ -1,10 +1,10 @@
-"""Removing passages that occur more than once, by a depth-limited sort of suffixes.
+"""Removing passages that occur more than once, by grouping suffixes by hashes.
 
 Every byte covered by a string of ``width`` bytes that also starts somewhere
 else, in the same or another text, is repeated. Sorting all suffixes by their
-first ``width`` bytes would show these strings as groups of equal suffixes.
-Here suffixes are sorted digit by digit, a digit being a stretch of many bytes,
-and whatever is alone in its group after a digit leaves the sort:
+first ``width`` bytes would show these strings as groups of equal suffixes, but
+move a row for every byte. Here suffixes are grouped by digits, a digit being
+the hash of many bytes, and whatever is alone in its group after a digit leaves:
 
 1. The leader of a suffix is the least hashed gram among its first positions.
    Equal suffixes have equal leaders at equal places, and neighbouring suffixes
