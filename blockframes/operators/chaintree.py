@@ -135,3 +135,15 @@ def best_tips(state: DataFrame, blocks: DataFrame) -> DataFrame:
     timed = state.join(blocks.select("block_hash", "time"), "block_hash")
     order = F.struct((-F.col("chainwork")).alias("w"), F.col("time"), F.col("block_hash"))
     return timed.groupBy("root_hash").agg(F.min_by("block_hash", order).alias("tip"))
+
+
+def best_chains(blocks: DataFrame) -> DataFrame:
+    """``block_hash, root_hash, height`` of the blocks from each tree's root to its best tip.
+
+    ``blocks`` has ``block_hash, prev_block_hash, time, work``.
+    """
+    blocks = cut_lineage(blocks)
+    state, jumps = ancestry_with_jumps(blocks)
+    tips = best_tips(state, blocks).select(F.col("tip").alias("node"))
+    return (state.join(path_to_root(tips, jumps).withColumnRenamed("node", "block_hash"), "block_hash")
+            .select("block_hash", "root_hash", "height"))

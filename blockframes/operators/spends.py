@@ -15,7 +15,7 @@ block. Two strategies are provided:
   compatibility. Per outpoint, all events (outputs first, then inputs) are
   ordered; the first is removed and its value handed to the rest. That drops
   one input per unresolved outpoint and turns repeated outputs into extra
-  entries. The null outpoint, which every coinbase input names, would be one
+  entries. The coinbase outpoint, which every coinbase input names, would be one
   huge group: its first event is a single minimum over all of them, compared
   as constants, so these events are neither grouped nor joined.
 """
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframes.operators.tables import ZERO_HASH_HEX, is_coinbase_input
+from blockframes.operators.tables import is_coinbase_input
 
 RESOLVED, COINBASE, MISSING = "resolved", "coinbase", "missing"
 
@@ -91,13 +91,13 @@ def grouped_input_values(events: DataFrame) -> DataFrame:
     """
     key = ["outpoint_txid", "outpoint_index"]
     order = ["tag", "block_hash", "tx_index", "input_index"]
-    null_point = F.col("outpoint_txid") == F.unhex(F.lit(ZERO_HASH_HEX))
+    coinbase = is_coinbase_input(*key)
     first = F.min(F.struct(*order, "value"))
-    hot = events.where(null_point)
+    hot = events.where(coinbase)
     least = hot.agg(first.alias("first"))
     found = least.first()["first"]
-    firsts = events.where(~null_point).groupBy(*key).agg(first.alias("first"))
-    joined = events.where(~null_point).join(firsts, key)
+    firsts = events.where(~coinbase).groupBy(*key).agg(first.alias("first"))
+    joined = events.where(~coinbase).join(firsts, key)
     if found is not None:
         constant = F.struct(*[
             F.lit(bytes(v) if isinstance(v, bytearray) else v).cast(f.dataType).alias(f.name)

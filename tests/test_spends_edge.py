@@ -73,6 +73,16 @@ def test_grouped_method(spark):
     assert packed[b2].startswith("0700000000000000")
 
 
+def test_grouped_method_tells_outpoints_of_the_zero_hash_apart(spark):
+    inputs = [(_h("1"), 0, 0, ZERO, CB), (_h("2"), 0, 0, ZERO, CB), (_h("2"), 1, 0, ZERO, 7), (_h("3"), 1, 0, ZERO, 8), (_h("3"), 1, 1, ZERO, 8)]
+    events = spark.createDataFrame(
+        [(txid, index, 1, None, block, i, j) for block, i, j, txid, index in inputs],
+        "outpoint_txid binary, outpoint_index bigint, tag int, value bigint, block_hash binary, tx_index int, input_index int")
+    got = sorted(map(tuple, grouped_input_values(events).collect()))
+    # The first input of each of the three outpoints is dropped.
+    assert got == [(_h("2"), 0, 0, -1), (_h("3"), 1, 1, -1)]
+
+
 def test_outpoint_events_shape(spark):
     txs = spark.createDataFrame(
         [(_h("9"), 1, _h("T"), [(_h("A"), 0, None, 0)], [(5, None), (6, None)])],
