@@ -72,25 +72,28 @@ _unpack = struct.unpack_from
 _sha256 = hashlib.sha256
 
 
-class _Invalid(Exception):
+class InvalidRecord(Exception):
+    """A record that is not a block, and why."""
+
     def __init__(self, reason: str):
         super().__init__(reason)
         self.reason = reason
 
 
-_OVERRUN = _Invalid("overrun")
+OVERRUN = InvalidRecord("overrun")
 
 
-def _varint(b: bytes, pos: int, end: int) -> tuple[int, int]:
+def read_varint(b: bytes, pos: int, end: int) -> tuple[int, int]:
+    """The variable-length integer at ``pos`` and the position behind it."""
     if pos >= end:
-        raise _OVERRUN
+        raise OVERRUN
     first = b[pos]
     if first < 0xFD:
         return first, pos + 1
     width = 2 if first == 0xFD else 4 if first == 0xFE else 8
     stop = pos + 1 + width
     if stop > end:
-        raise _OVERRUN
+        raise OVERRUN
     return int.from_bytes(b[pos + 1:stop], "little"), stop
 
 
@@ -131,7 +134,7 @@ class _Columns:
         marks = (len(self.tx["txid"]), len(self.inp["prev_txid"]), len(self.out["value"]))
         try:
             n_tx, end_pos = self._walk_body(raw, keep_scripts)
-        except _Invalid as bad:
+        except InvalidRecord as bad:
             # Drop the partial transactions of an invalid record.
             for buf in self.tx.values():
                 del buf[marks[0]:]
@@ -160,10 +163,10 @@ class _Columns:
     def _walk_body(self, b: bytes, keep_scripts: bool) -> tuple[int, int]:
         end = len(b)
         if end < MIN_RECORD:
-            raise _Invalid("short")
-        n_tx, pos = _varint(b, HEADER_END, end)
+            raise InvalidRecord("short")
+        n_tx, pos = read_varint(b, HEADER_END, end)
         if n_tx == 0:
-            raise _Invalid("no_transactions")
+            raise InvalidRecord("no_transactions")
         tx, inp, out = self.tx, self.inp, self.out
         in_off, out_off = self.in_off, self.out_off
         prev_txids, prev_indexes = inp["prev_txid"], inp["prev_index"]
@@ -175,39 +178,39 @@ class _Columns:
         while done < n_tx:
             start = pos
             if pos + 4 > end:
-                raise _OVERRUN
+                raise OVERRUN
             version = _unpack("<I", b, pos)[0]
-            n_in, pos = _varint(b, pos + 4, end)
+            n_in, pos = read_varint(b, pos + 4, end)
             if n_in == 0:
-                raise _Invalid("zero_inputs")
+                raise InvalidRecord("zero_inputs")
             k = 0
             while k < n_in:
                 if pos + 36 > end:
-                    raise _OVERRUN
+                    raise OVERRUN
                 prev_txids.append(b[pos:pos + 32][::-1])
                 prev_indexes.append(_unpack("<I", b, pos + 32)[0])
-                n, pos = _varint(b, pos + 36, end)
+                n, pos = read_varint(b, pos + 36, end)
                 if pos + n + 4 > end:
-                    raise _OVERRUN
+                    raise OVERRUN
                 in_scripts.append(b[pos:pos + n] if keep_scripts else None)
                 pos += n
                 sequences.append(_unpack("<I", b, pos)[0])
                 pos += 4
                 k += 1
-            n_out, pos = _varint(b, pos, end)
+            n_out, pos = read_varint(b, pos, end)
             k = 0
             while k < n_out:
                 if pos + 8 > end:
-                    raise _OVERRUN
+                    raise OVERRUN
                 values.append(_unpack("<q", b, pos)[0])
-                n, pos = _varint(b, pos + 8, end)
+                n, pos = read_varint(b, pos + 8, end)
                 if pos + n > end:
-                    raise _OVERRUN
+                    raise OVERRUN
                 out_scripts.append(b[pos:pos + n] if keep_scripts else None)
                 pos += n
                 k += 1
             if pos + 4 > end:
-                raise _OVERRUN
+                raise OVERRUN
             lock_time = _unpack("<I", b, pos)[0]
             pos += 4
             tx["txid"].append(_sha256(_sha256(b[start:pos]).digest()).digest()[::-1])

@@ -21,8 +21,9 @@ from blockframes.operators.decode import block_headers as decode_headers
 from blockframes.operators.decode import block_headers_display
 from blockframes.operators.rebalance import rebalance
 from blockframes.operators.vectors import block_vectors, entries_text, packed_payloads
-from blockframes.plans.chain import Chain, chain_from_raw, open_chain
-from blockframes.session import cut_lineage, new_work_path, require_shared_dir, settle
+from blockframes.operators.witness import decode_witness_records, witness_transactions
+from blockframes.plans.chain import Chain, chain_from_raw, open_chain, spread
+from blockframes.session import WorkTables, cut_lineage, new_work_path, require_shared_dir, settle
 from blockframes.sources import sequencefile
 from blockframes.sources.warehouse import Warehouse
 
@@ -222,6 +223,25 @@ def job_decode_archive(spark: SparkSession, root: str) -> DataFrame:
     return decode_summary(chain)
 
 
+def run_decode_witness(raw_blocks: DataFrame, out_dir: str) -> DataFrame:
+    """Decode ``source, raw`` records, witness-format transactions included.
+
+    Writes ``transactions``, with both ids and the weight of each transaction of the distinct valid
+    blocks, and ``quarantine``, each invalid record's source, bytes and reason. Returns the former.
+    """
+    spark, work = raw_blocks.sparkSession, WorkTables()
+    records = work.settle(decode_witness_records(spread(spark, raw_blocks)), "witness-records")
+    records.where("not valid").select("source", "reason", F.col("bad_raw").alias("raw")).write.parquet(f"{out_dir}/quarantine")
+    witness_transactions(tables.distinct_blocks(records)).write.parquet(f"{out_dir}/transactions")
+    work.drop()
+    return spark.read.parquet(f"{out_dir}/transactions")
+
+
+def job_decode_witness(spark: SparkSession, root: str) -> DataFrame:
+    """Both ids and the weight of every transaction of both archives, also of those in witness format."""
+    return run_decode_witness(Warehouse(spark, root).raw_blocks(), _new_dir(spark, "decoded-witness"))
+
+
 # --- Publishing -------------------------------------------------------------
 
 def run_publish(spark: SparkSession, payloads: DataFrame, listing: DataFrame,
