@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from blockframes.operators import publish as pub
 from blockframes.session import new_work_path, require_shared_dir
-from blockframes.sources.warehouse import ARCHIVES, Warehouse
+from blockframes.sources.warehouse import ARCHIVES
 from blockframes.streaming import archive_stream as arch
 from blockframes.streaming import publish_stream
 
+INVENTORY = "object_key string, etag string, is_latest boolean, is_delete_marker boolean"
+
 
 def _dir(spark: SparkSession, name: str) -> str:
     require_shared_dir(spark)
@@ -53,11 +53,8 @@ def stream_utxo_updates(spark: SparkSession, root: str) -> DataFrame:
 def stream_publish(spark: SparkSession, root: str) -> DataFrame:
     """Payloads published as they stream in, skipping objects already stored."""
     state = _dir(spark, "stream-publish")
-    w = Warehouse(spark, root)
     payloads = arch.table_stream(spark, root, "block_payloads", "block_hash string, payload binary")
-    listing = pub.inventory_listing(w.table("object_inventory"))
+    versions = arch.table_stream(spark, root, "object_inventory", INVENTORY, files_per_batch=None)
+    listing = versions.where("is_latest and not is_delete_marker")
     publish_stream.stream_publish(spark, payloads, listing, f"{state}/store", state)
     return publish_stream.published_state(spark, state)
-
-
-

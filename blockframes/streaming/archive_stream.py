@@ -11,25 +11,36 @@ appending a duplicate. Readers of such tables combine the batch folders.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockframes.functions.codec import epoch_day, hex_str
-from blockframes.operators import spends, tables
+from blockframes.operators import tables
 from blockframes.operators.decode import decode_records
-from blockframes.operators.vectors import block_vectors, packed_payloads
 from blockframes.sources.warehouse import union_sources
 
+if TYPE_CHECKING:
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupState
+
 RAW_SCHEMA = "raw binary"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """The files of ``<name>.parquet``, one file or a folder of part files, as a stream."""
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """The files of ``<name>.parquet``, one file or a folder of part files, as a stream.
+
+    With ``files_per_batch`` None the first batch takes all files present.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark takes a plain path for a folder; a pattern may match either.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet"))
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 
 
 def read_archive_stream(spark: SparkSession, folder: str, names: tuple[str, ...],
@@ -43,15 +54,30 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batches written so far to a batch-folder table (empty before the first)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, table):
         return spark.createDataFrame([], schema + ", batch bigint")
     return spark.read.schema(schema + ", batch bigint").parquet(table)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, so it may outgrow the executors' memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -102,13 +128,14 @@ def decoded_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Daily chain totals over distinct valid blocks, kept current as blocks arrive.
 
+    Each record is reduced to its block's totals first; only these are shuffled.
     Blocks are deduplicated by hash with streaming state that never expires,
     since no block may be discarded for arriving late; the state holds one
     hash per block. Each micro-batch rewrites the complete daily table.
     """
-    blocks = (tables.valid_records(decode_records(stream))
-              .dropDuplicates(["block_hash"])
-              .transform(tables.with_block_stats))
+    blocks = (tables.with_block_stats(tables.valid_records(decode_records(stream, include_scripts=False, include_digest=False)))
+              .select("block_hash", "time", "n_tx", "n_inputs", "n_outputs", "output_value", "parsed_length")
+              .dropDuplicates(["block_hash"]))
     daily = (blocks.groupBy(epoch_day("time").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_blocks"),
                   F.sum("n_tx").cast("bigint").alias("n_transactions"),
@@ -129,58 +156,81 @@ def stream_daily_totals(spark: SparkSession, stream: DataFrame, out_dir: str) ->
 
 # --- Input values kept current ---------------------------------------------
 
-def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
-    """Keep per-block payloads current as blocks and late outputs arrive.
+INPUTS = "block_hash binary, tx_index int, input_index int, prev_txid binary, prev_index bigint"
+OUTPUTS = "txid binary, output_index int, value bigint"
+PAYLOADS = "block_hash binary, n_inputs bigint, payload binary"
+VECTOR_STATE = "place binary, known binary, value binary"
 
-    State tables under ``out_dir``: ``blocks`` (distinct block hashes seen),
-    ``inputs`` and ``outputs`` of new blocks, and ``payloads`` (one row per
-    block per batch that changed it; the highest batch wins). A micro-batch
-    recomputes the vectors of its new blocks and of earlier blocks whose inputs
-    name outputs it brings, joining those inputs with all outputs seen so far.
-    """
-    inputs_schema = ("block_hash binary, tx_index int, input_index int, "
-                     "prev_txid binary, prev_index bigint")
-    outputs_schema = "block_hash binary, txid binary, output_index int, value bigint"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_table(spark, f"{out_dir}/blocks", "block_hash binary").where(
-            F.col("batch") < batch_id)
-        fresh = (tables.valid_records(decode_records(batch))
-                 .dropDuplicates(["block_hash"])
-                 .join(seen.select("block_hash"), "block_hash", "left_anti")).persist()
-        _write_batch(fresh.select("block_hash"), f"{out_dir}/blocks", batch_id)
-        _write_batch(tables.tx_inputs(fresh).select(*inputs_schema_cols(inputs_schema)),
-                     f"{out_dir}/inputs", batch_id)
-        _write_batch(tables.tx_outputs(fresh).select(*inputs_schema_cols(outputs_schema)),
-                     f"{out_dir}/outputs", batch_id)
-        fresh.unpersist()
-        upto = F.col("batch") <= batch_id
-        all_inputs = read_table(spark, f"{out_dir}/inputs", inputs_schema).where(upto)
-        all_outputs = read_table(spark, f"{out_dir}/outputs", outputs_schema).where(upto)
-        new_outputs = all_outputs.where(F.col("batch") == batch_id).select(
-            F.col("txid").alias("prev_txid"), F.col("output_index").cast("bigint").alias("prev_index"))
-        touched = (all_inputs.where(F.col("batch") == batch_id).select("block_hash")
-                   .unionByName(all_inputs.join(new_outputs, ["prev_txid", "prev_index"],
-                                                "left_semi").select("block_hash"))
-                   .distinct())
-        affected = all_inputs.join(touched, "block_hash", "left_semi")
-        values = spends.input_values(affected, all_outputs)
-        payloads = packed_payloads(block_vectors(values)).select(
-            "block_hash", "n_inputs", F.unhex("payload_hex").alias("payload"))
-        _write_batch(payloads, f"{out_dir}/payloads", batch_id)
+def _revised(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take newly found values into a block's vector and return it if it changed."""
+    import numpy as np
+    import pandas as pd
+
+    kinds = (np.int64, np.bool_, np.int64)
+    held = [np.frombuffer(x, kind) for x, kind in zip(state.get if state.exists else (b"", b"", b""), kinds)]
+    new = [np.concatenate(x) for x in zip(*((f["place"], f["known"], f["value"]) for f in frames))]
+    place, known, value = (np.concatenate(x).astype(kind) for x, kind in zip(zip(held, new), kinds))
+    # Of an input's rows the last counts, which has its value if any has.
+    order = np.lexsort((known, place))
+    order = order[np.append(place[order][1:] != place[order][:-1], True)]
+    vector = [x[order].tobytes() for x in (place, known, value)]
+    if not state.exists or vector != [x.tobytes() for x in held]:
+        state.update(tuple(vector))
+        yield pd.DataFrame({"block_hash": [key[0]], "n_inputs": [len(order)], "payload": [value[order].astype("<i8").tobytes()]})
 
-    _run(stream.writeStream.foreachBatch(handle)
-         .option("checkpointLocation", f"{out_dir}/_checkpoint")
-         .trigger(availableNow=True).start())
 
+def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
+    """Keep per-block payloads current as blocks and late outputs arrive.
+
+    One query decodes records once and appends their inputs and outputs to tables
+    under ``out_dir``. A second follows these tables. It keeps inputs and outputs by
+    outpoint in Spark's state store, so that whichever comes later finds the other, and
+    each block's vector by block. A batch thus touches the outpoints and blocks it names, however long
+    the history is. ``payloads`` gets a row for every block that a batch
+    changed; the highest batch wins.
 
-def inputs_schema_cols(schema: str) -> list[str]:
+    Every coinbase input names the same outpoint. They have no value to wait for
+    and go to their vectors directly.
+    """
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        valid = tables.valid_records(decode_records(batch, include_scripts=False, include_digest=False)).persist()
+        _write_batch(tables.tx_inputs(valid).select(*column_names(INPUTS)), f"{out_dir}/inputs", batch_id)
+        _write_batch(tables.tx_outputs(valid).select(*column_names(OUTPUTS)), f"{out_dir}/outputs", batch_id)
+        valid.unpersist()
+
+    _run(stream.writeStream.foreachBatch(decode)
+         .option("checkpointLocation", f"{out_dir}/_checkpoint/decode")
+         .trigger(availableNow=True).start())
+    if not _exists(spark, f"{out_dir}/inputs"):
+        return
+    inputs, outputs = (spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(f"{out_dir}/{name}")
+                       for name, schema in (("inputs", INPUTS), ("outputs", OUTPUTS)))
+    place = (F.shiftleft(F.col("tx_index").cast("bigint"), 32) + F.col("input_index")).alias("place")
+    points = (outputs.select(F.col("txid").alias("prev_txid"), F.col("output_index").cast("bigint").alias("prev_index"), "value")
+              .dropDuplicates(["prev_txid", "prev_index"]))
+    found = (inputs.where(~tables.is_coinbase_input()).join(points, ["prev_txid", "prev_index"])
+             .select("block_hash", place, F.lit(True).alias("known"), "value"))
+    asked = inputs.select("block_hash", place, F.lit(False).alias("known"), F.lit(-1).cast("bigint").alias("value"))
+    vectors = asked.unionByName(found).groupBy("block_hash").applyInPandasWithState(
+        _revised, PAYLOADS, VECTOR_STATE, "append", "NoTimeout")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{out_dir}/payloads", batch_id)
+
+    with state_on_disk(spark):
+        query = (vectors.writeStream.foreachBatch(keep).option("checkpointLocation", f"{out_dir}/_checkpoint/values")
+                 .trigger(availableNow=True).start())
+    _run(query)
+
+
+def column_names(schema: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(",")]
 
 
 def current_payloads(spark: SparkSession, out_dir: str) -> DataFrame:
     """``block_hash, n_inputs, payload_hex``: each block's payload from its latest batch."""
-    p = read_table(spark, f"{out_dir}/payloads", "block_hash binary, n_inputs bigint, payload binary")
+    p = read_table(spark, f"{out_dir}/payloads", PAYLOADS)
     latest = p.groupBy("block_hash").agg(F.max_by(F.struct("n_inputs", "payload"), "batch").alias("p"))
     return latest.select(hex_str("block_hash").alias("block_hash"), "p.n_inputs",
                          F.lower(F.hex("p.payload")).alias("payload_hex"))
