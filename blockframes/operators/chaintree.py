@@ -63,7 +63,7 @@ def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
     while True:
         # A path cannot hold more blocks than exist; longer segments mean a cycle.
         moving_rows, longest = state.agg(F.count("anc"), F.max("n")).first()
-        if longest > total:
+        if longest is not None and longest > total:
             raise CycleError("parent links form a cycle")
         if moving_rows == 0:
             break

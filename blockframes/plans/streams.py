@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blockframes.session import new_work_path, require_shared_dir
 from blockframes.sources.warehouse import ARCHIVES
 from blockframes.streaming import archive_stream as arch
+from blockframes.streaming import confirmations as depth
 from blockframes.streaming import publish_stream
 
 INVENTORY = "object_key string, etag string, is_latest boolean, is_delete_marker boolean"
@@ -58,3 +59,10 @@ def stream_publish(spark: SparkSession, root: str) -> DataFrame:
     listing = versions.where("is_latest and not is_delete_marker")
     publish_stream.stream_publish(spark, payloads, listing, f"{state}/store", state)
     return publish_stream.published_state(spark, state)
+
+
+def stream_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction's confirmations, kept current as blocks stream in and branches take over."""
+    out = _dir(spark, "stream-confirmations")
+    depth.stream_confirmations(spark, arch.read_archive_stream(spark, root, ARCHIVES), out)
+    return depth.confirmations(spark, out)

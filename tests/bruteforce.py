@@ -22,9 +22,12 @@ def load_records(folder: str, name: str) -> list[bytes]:
 
 class Chain:
     def __init__(self, folder: str, sources=("block_archive", "late_blocks")):
+        self.read({s: load_records(folder, s) for s in sources})
+
+    def read(self, records: dict[str, list[bytes]]):
         self.records = []
-        for s in sources:
-            for rec, txs, reason, end in decode_all(load_records(folder, s)):
+        for s, rows in records.items():
+            for rec, txs, reason, end in decode_all(rows):
                 self.records.append({"source": s, "raw": rec, "txs": txs, "reason": reason,
                                      "end": end})
         self.blocks = {}
@@ -96,3 +99,27 @@ class Chain:
 
     def merkle_roots(self):
         return {h: merkle([t["txid"] for t in r["txs"]]) for h, r in self.blocks.items()}
+
+
+def decoded_chain(records: list[bytes]) -> Chain:
+    chain = Chain.__new__(Chain)
+    chain.read({"archive": records})
+    return chain
+
+
+def work(bits: bytes) -> int:
+    """Blocks of an easier target count for less."""
+    size, factor = bits[3], int.from_bytes(bits[:3], "little")
+    return 2 ** 256 // (factor * 256 ** (size - 3) + 1)
+
+
+def best_chains(chain: Chain) -> dict[str, list[str]]:
+    """Root → its best chain's blocks in order."""
+    best = {}
+    for h, r in chain.blocks.items():
+        path = [h]
+        while chain.prev[path[-1]] in chain.blocks:
+            path.append(chain.prev[path[-1]])
+        total = sum(work(chain.blocks[b]["raw"][80:84]) for b in path)
+        best.setdefault(path[-1], []).append((-total, chain.time[h], h, path[::-1]))
+    return {root: min(found)[3] for root, found in best.items()}

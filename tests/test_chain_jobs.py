@@ -8,25 +8,7 @@ import pytest
 from blockframes.operators import merkle, replay
 from blockframes.plans import chain_jobs
 from tests.blockdata import COINBASE_INDEX, dsha
-from tests.bruteforce import ZERO_HEX, Chain
-
-
-def work(bits: bytes) -> int:
-    """Blocks of an easier target count for less."""
-    size, factor = bits[3], int.from_bytes(bits[:3], "little")
-    return 2 ** 256 // (factor * 256 ** (size - 3) + 1)
-
-
-def best_chains(chain: Chain) -> dict[str, list[str]]:
-    """Root → its best chain's blocks in order."""
-    best = {}
-    for h, r in chain.blocks.items():
-        path = [h]
-        while chain.prev[path[-1]] in chain.blocks:
-            path.append(chain.prev[path[-1]])
-        total = sum(work(chain.blocks[b]["raw"][80:84]) for b in path)
-        best.setdefault(path[-1], []).append((-total, chain.time[h], h, path[::-1]))
-    return {root: min(found)[3] for root, found in best.items()}
+from tests.bruteforce import ZERO_HEX, Chain, best_chains
 
 
 def replayed(blocks):

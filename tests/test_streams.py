@@ -1,13 +1,16 @@
 """Streams that stop and go on, and batches that touch only what they name."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from blockframes.operators import publish as pub
-from blockframes.streaming import archive_stream, publish_stream
+from blockframes.plans import streams
+from blockframes.streaming import archive_stream, confirmations, publish_stream
 from tests.blockdata import block_hash, block_record, coinbase, tx_bytes, txid
+from tests.bruteforce import Chain, best_chains, decoded_chain
 
 
 def add_file(spark, folder, name, rows, schema):
@@ -79,3 +82,43 @@ def test_a_stopped_publish_stream_writes_nothing_twice(spark, scratch, monkeypat
     del want["b2"]
     assert run() == want | {"new": 1}
     assert {k: files(store)[k] for k in after} == after
+
+
+def confirmed(chain):
+    """``txid → (confirmations, block)`` by walking every best chain."""
+    found = {t["txid"]: (0, None) for r in chain.blocks.values() for t in r["txs"]}
+    for path in best_chains(chain).values():
+        for depth, h in enumerate(reversed(path), 1):
+            for t in chain.blocks[h]["txs"]:
+                old = found[t["txid"]]
+                found[t["txid"]] = min((old, (depth, h)), key=lambda x: (-x[0], x[1] or ""))
+    return found
+
+
+def tree_of_blocks(seed, n=60):
+    """Blocks on random parents among the last few, so that branches compete."""
+    draw, records = random.Random(seed), []
+    for k in range(n):
+        parent = block_hash(draw.choice(records[-4:])) if k % 25 else "ee" * 32
+        records.append(block_record([coinbase(k % 40), *[coinbase(1000 + draw.randrange(30))] * (k % 3 == 0)], prev=parent,
+                                    time=1_330_000_000 + draw.randrange(5), nonce=k, bits=draw.choice(("ffff001d", "ffff001d", "ff7f001d"))))
+    return records
+
+
+def test_confirmations_after_every_batch(spark, scratch):
+    records = tree_of_blocks(4)
+    arrived = []
+    order = random.Random(9).sample(records, len(records))
+    for at, batch in enumerate((records[:20], order[:25], [records[3], b"broken"], order[25:])):
+        arrived += batch
+        add_file(spark, scratch, "archive", [(r,) for r in batch], "raw binary")
+        stream = archive_stream.read_archive_stream(spark, scratch, ("archive",))
+        confirmations.stream_confirmations(spark, stream, os.path.join(scratch, "out"))
+        found = {r.txid: tuple(r)[1:] for r in confirmations.confirmations(spark, os.path.join(scratch, "out")).collect()}
+        assert found == confirmed(decoded_chain(arrived)), at
+
+
+def test_confirmations_of_the_archives(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    found = {r.txid: tuple(r)[1:] for r in streams.stream_confirmations(spark, folder).collect()}
+    assert found == confirmed(Chain(folder)) and 0 in {n for n, _ in found.values()}
