@@ -2,16 +2,17 @@
 
 Each round is a handful of equi-joins and map-side-combining aggregations,
 checkpointed so that plans stay small and a lost executor recomputes one
-round. Nothing collects a vertex's neighbourhood into one row, so a hot
-vertex (one script paid by a tenth of all outputs) costs a partial
-aggregation and a skew-split join, not one giant task.
+round. Nothing collects a vertex's neighbourhood into one row, and what is
+aggregated per vertex is written before edges are joined with it. A hot vertex (one script
+paid by a tenth of all outputs) then costs a partial aggregation and a
+join that is split, not one giant task.
 
 * :func:`connected_components`: the large-star / small-star algorithm of
   Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii (SoCC 2014), which
   converges in a logarithmic number of rounds on typical graphs.
 * :func:`shortest_hops`: breadth-first search from seed vertices, one round
   per hop, touching only the frontier.
-* :func:`pagerank`: power iteration with dangling mass spread uniformly.
+* :func:`pagerank`: a sum over walks of growing length, ended by a bound on what is left.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframes.session import cut_lineage
+from blockframes.session import WorkTables, cut_lineage, setting
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     # Orient every edge from the larger endpoint u to the smaller v.
     down = e.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("mn")).select(
-        "u", F.least("u", "mn").alias("m"))
+    low = cut_lineage(down.groupBy("u").agg(F.min("v").alias("mn")).select(
+        "u", F.least("u", "mn").alias("m")))
     out = (down.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
            .unionByName(low.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
     return _undirected(out)
@@ -98,48 +99,81 @@ def shortest_hops(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000_00
     return reached
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-7, max_rounds: int = 1000,
-             checkpoint_every: int = 5) -> DataFrame:
-    """``node, rank`` of the PageRank fixed point.
+#: Edges of one vertex that PageRank keeps together; a vertex with more is split.
+PIECE_EDGES = 1_000_000
+
 
-    ``edges`` has ``src, dst``; repeats count once. A node's rank is split
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2.5e-7,
+             rounds_per_check: int = 8, max_checks: int = 200) -> DataFrame:
+    """``node, rank`` of the PageRank fixed point, each rank correct to about twice ``tolerance`` relative to itself.
+
+    ``edges`` has ``src, dst``, both among ``nodes``; repeats count once. A node's rank is split
     equally over its distinct targets; the rank of nodes without out-edges is
-    spread over all nodes. The iteration contracts by ``damping`` per round, so
-    once the largest change is ``delta`` every rank is within
-    ``delta * damping / (1 - damping)`` of the fixed point; no rank is below
-    ``(1 - damping) / n``, so stopping at that bound makes every rank correct to
-    ``tolerance`` relative to itself. The dangling mass is a single number
-    brought to the driver each round, so each round's plan refers to the
-    previous ranks once.
+    spread over all nodes.
+
+    All nodes get that spread rank alike, so it only scales the result: ranks are proportional to
+    ``1 + inflow``, where ``inflow`` is what arrives over edges if every node starts with 1. Only nodes
+    that pass rank on take part in the rounds; the others get theirs at the end. Edges
+    lie partitioned by their source throughout, so a round shuffles one sum per node.
+
+    A round adds the walks that are one edge longer. Per node, these add ``change``. If one more
+    round multiplies every node's change by between ``low`` and ``high``, so does each later one
+    at least and at most, so all that is still to come lies between two geometric series. Their mean is added and
+    the rounds end once half their difference is small enough.
     """
-    e = cut_lineage(edges.select("src", "dst").distinct())
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = cut_lineage(e.join(out_deg, "src"))
-    v = cut_lineage(nodes.select("node").distinct()
-                    .join(out_deg.withColumnRenamed("src", "node"), "node", "left")
-                    .select("node", F.col("deg").isNull().alias("dangling")))
-    n = v.count()
-    rank = v.withColumn("rank", F.lit(1.0 / n))
-    lost = v.where("dangling").count() / n
-    stop = tolerance * (1.0 - damping) ** 2 / (damping * n)
-    for i in range(max_rounds):
-        base = (1.0 - damping) / n + damping * lost / n
-        flow = (links.join(rank.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst").agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
-        nxt = (v.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", "dangling",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("rank")))
-        nxt = cut_lineage(nxt) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        # One pass gives the change, the scale and the next round's dangling mass.
-        delta, lost = (
-            nxt.join(rank.select("node", F.col("rank").alias("old")), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))),
-                 F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)))
-            .first())
-        rank.unpersist()
-        rank = nxt
-        if delta <= stop:
-            return rank.select("node", "rank")
-    raise RuntimeError("pagerank did not converge")
+    spark, work = edges.sparkSession, WorkTables()
+    # Nodes may be long scripts; rounds join and shuffle numbers instead.
+    numbered = cut_lineage(nodes.select(F.col("node").alias("name")).distinct().withColumn("node", F.monotonically_increasing_id()))
+    e = edges.select("src", "dst").distinct()
+    for end in ("src", "dst"):
+        e = e.withColumnRenamed(end, "name").join(numbered, "name").drop("name").withColumnRenamed("node", end)
+    e = cut_lineage(e)
+    sources = cut_lineage(e.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+                          .withColumn("pieces", F.ceil(F.col("degree") / PIECE_EDGES).cast("int")))
+    links = cut_lineage(
+        e.join(sources, "src").withColumn("piece", F.pmod(F.xxhash64("dst"), F.col("pieces")).cast("int")).drop("pieces")
+        .join(sources.select(F.col("src").alias("dst"), F.col("pieces").alias("dst_pieces")), "dst", "left"))
+    inner = (links.where("dst_pieces is not null")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "piece").persist())
+
+    def arriving(over: DataFrame, state: DataFrame | None) -> DataFrame:
+        """``node, inflow, change, pieces`` one round after ``state``."""
+        if state is None:
+            sent = over.withColumns({"inflow": F.lit(0.0), "change": F.lit(1.0)})
+        else:
+            sent = over.join(state.select(F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
+                                          "inflow", "change"), ["src", "piece"], "left")
+        share = damping / F.col("degree")
+        return sent.groupBy(F.col("dst").alias("node")).agg(
+            F.sum(share * (1 + F.coalesce("inflow", F.lit(0.0)))).alias("inflow"),
+            F.sum(share * F.coalesce("change", F.lit(0.0))).alias("change"), F.max("dst_pieces").alias("pieces"))
+
+    state = None
+    for _ in range(max_checks):
+        # Rounds are alike and evenly spread already, so adaptive execution would only stop to plan after each.
+        # They are written rather than checkpointed, which would compute them twice.
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            for _ in range(rounds_per_check):
+                state = arriving(inner, state)
+            state = work.settle(state, "inflow")
+            after = work.settle(arriving(inner, state), "inflow")
+        ratio = F.col("change") / F.col("before")
+        low, high, most = (after.join(state.select("node", F.col("change").alias("before")), "node").where("before > 0")
+                           .agg(F.min(ratio), F.max(ratio), F.max(F.col("change") / (1 + F.col("inflow")))).first())
+        state = after
+        work.drop(state)
+        if most is None:
+            break
+        if high < 1:
+            least, greatest = low / (1 - low), high / (1 - high)
+            if (greatest - least) / 2 * most <= tolerance:
+                state = state.withColumn("inflow", F.col("inflow") + (least + greatest) / 2 * F.col("change"))
+                break
+    else:
+        raise RuntimeError("pagerank did not converge")
+    found = numbered.join(arriving(links, state).select("node", "inflow"), "node", "left")
+    weights = cut_lineage(found.select("name", (1 + F.coalesce("inflow", F.lit(0.0))).alias("weight")))
+    inner.unpersist()
+    work.drop()
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select(F.col("name").alias("node"), (F.col("weight") / F.lit(total)).alias("rank"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from blockframes.functions.codec import epoch_day, hex_str
 from blockframes.operators import tables
 from blockframes.operators.decode import decode_records
+from blockframes.session import setting
 from blockframes.sources.warehouse import union_sources
 
 if TYPE_CHECKING:
@@ -66,16 +67,10 @@ def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch bigint").parquet(table)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries started within keep their state in RocksDB, so it may outgrow the executors' memory."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _run(query) -> None:
