@@ -14,18 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockframes.functions.codec import hex_str
+from blockframes.functions.codec import display_hash, double_sha256, hex_str, int64_le_bytes, slice_bytes
 from blockframes.operators import publish as pub
 from blockframes.operators import spends, tables
 from blockframes.operators.decode import block_headers as decode_headers
-from blockframes.operators.decode import block_headers_display
+from blockframes.operators.decode import block_headers_display, decode_records
 from blockframes.operators.rebalance import rebalance
 from blockframes.operators.vectors import block_vectors, entries_text, packed_payloads
 from blockframes.operators.witness import decode_witness_records, witness_transactions
 from blockframes.plans.chain import Chain, chain_from_raw, open_chain, spread
 from blockframes.session import WorkTables, cut_lineage, new_work_path, require_shared_dir, settle
 from blockframes.sources import sequencefile
-from blockframes.sources.warehouse import Warehouse
+from blockframes.sources.warehouse import Warehouse, union_sources
+
+#: Magic and length before a record's block.
+FRAME_BYTES = 8
 
 
 def _new_dir(spark: SparkSession, name: str) -> str:
@@ -296,6 +299,53 @@ def stored_state(spark: SparkSession, payloads: DataFrame, inventory: DataFrame
         .alias("size"))
 
 
+def publish_history(plans: list[DataFrame]) -> DataFrame:
+    """What became of every object over successive publish runs, given their plans in order.
+
+    One row per object that some run wrote: ``object_key, md5, size`` as last written, ``first_crawl``, the
+    number of the first run that wrote it, from 1, and ``writes``, how many did.
+    """
+    written = union_sources([plan.where("action = 'written'").withColumn("crawl", F.lit(k)) for k, plan in enumerate(plans, 1)])
+    return (written.groupBy("object_key")
+            .agg(F.max_by(F.struct("md5", "size"), "crawl").alias("last"), F.min("crawl").alias("first_crawl"),
+                 F.count(F.lit(1)).cast("int").alias("writes"))
+            .select("object_key", "last.*", "first_crawl", "writes"))
+
+
+# --- One clean archive ------------------------------------------------------
+
+def run_clean_archive(raw_blocks: DataFrame, out_dir: str) -> DataFrame:
+    """Merge ``source, raw`` records into an archive that holds every valid block once, in clean form.
+
+    A clean record ends with its last transaction and states its true length; all other bytes stay.
+    Of copies that still differ, those whose transactions match the header's Merkle root go
+    first, then the smallest in byte order. Writes ``archive`` (``raw``) and ``quarantine`` (each invalid record's
+    source, bytes and reason); returns the archive.
+    """
+    spark, work = raw_blocks.sparkSession, WorkTables()
+    decoded = decode_records(spread(spark, raw_blocks).withColumn("record", F.col("raw")), include_scripts=False, include_digest=False)
+    clean = F.concat(F.col("magic"), int64_le_bytes(F.col("parsed_length") - FRAME_BYTES, 4),
+                     F.expr(f"substring(record, {FRAME_BYTES + 1}, cast(parsed_length as int) - {FRAME_BYTES})"))
+    records = work.settle(decoded.select(
+        "source", "valid", "reason", "block_hash", (F.col("merkle_root") != F.col("computed_merkle_root")).alias("unsound"),
+        F.when(F.col("valid"), clean).otherwise(F.col("record")).alias("raw")), "clean-records")
+    records.where("not valid").select("source", "reason", "raw").write.parquet(f"{out_dir}/quarantine")
+    valid = records.where("valid")
+    # Found from hashes alone, so that blocks with a single copy pass without a shuffle of their bytes.
+    repeated = work.settle(valid.groupBy("block_hash").count().where("count > 1").select("block_hash"), "repeated-blocks")
+    chosen = (valid.join(repeated, "block_hash", "left_semi").groupBy("block_hash")
+              .agg(F.min(F.struct("unsound", "raw")).alias("best")).select("best.raw"))
+    valid.join(repeated, "block_hash", "left_anti").select("raw").unionByName(chosen).write.parquet(f"{out_dir}/archive")
+    work.drop()
+    return spark.read.parquet(f"{out_dir}/archive")
+
+
+def job_clean_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Both crawls as one archive of distinct blocks without padding or wrong lengths."""
+    archive = run_clean_archive(Warehouse(spark, root).raw_blocks(), _new_dir(spark, "clean"))
+    return archive.select(hex_str(display_hash(double_sha256(slice_bytes("raw", 8, 80)))).alias("block_hash"), "raw")
+
+
 # --- Folding in a later crawl -----------------------------------------------
 
 PAYLOAD_BATCHES = "block_hash string, payload binary, batch int"
