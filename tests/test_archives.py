@@ -1,11 +1,13 @@
-"""Clean archives, and payload files published from the command line's functions."""
+"""Clean and prepared archives, and payload files published from the command line's functions."""
 
 import hashlib
 import os
+from collections import Counter
 
 import pytest
 
 from blockframes.plans import jobs
+from blockframes.plans.prepare_archives import prepare_archives
 from blockframes.plans.publish_payloads import publish_files
 from blockframes.sources import sequencefile
 from blockframes.sources.warehouse import read_archives
@@ -61,3 +63,20 @@ def test_payload_files_are_published_once_with_their_history(spark, scratch):
     for k, v in runs[2].items():
         with open(f"{scratch}/store/{key(k)}", "rb") as f:
             assert f.read() == v
+
+
+def test_prepared_archives_hold_every_record(spark, data_dir, scratch):
+    chain = Chain(os.path.join(data_dir, "odd"))
+    paths = []
+    for source in ("block_archive", "late_blocks"):
+        paths.append(f"{scratch}/{source}")
+        rows = [(r["raw"],) for r in chain.records if r["source"] == source]
+        sequencefile.write_raw_blocks(spark.createDataFrame(rows, "raw binary"), paths[-1])
+    found = {r.block_hash: tuple(r)[1:] for r in prepare_archives(spark, paths, f"{scratch}/out", n_files=7).collect()}
+    copies, roots = Counter(block_hash(r["raw"]) for r in chain.records if r["txs"]), chain.merkle_roots()
+    assert found == {h: (roots[h], n) for h, n in copies.items()}
+    files = [f"{scratch}/out/archive/{f}" for f in os.listdir(f"{scratch}/out/archive") if f.startswith("part-")]
+    held = [[bytes(r.raw) for r in sequencefile.read_raw_blocks(spark, f).collect()] for f in files]
+    assert len(held) == 7 and max(map(len, held)) - min(map(len, held)) <= 1
+    assert Counter(r for f in held for r in f) == Counter(r["raw"] for r in chain.records)
+    assert {r.value for r in spark.read.text(f"{scratch}/out/summaries").collect()} == {f"({h},{roots[h]})" for h in copies}
