@@ -1,4 +1,4 @@
-"""Replays of best chains and Merkle proofs, against plain Python that goes block by block."""
+"""Replays and reorganisations of best chains, and Merkle proofs, against plain Python that goes block by block."""
 
 import os
 import random
@@ -7,8 +7,9 @@ import pytest
 
 from blockframes.operators import merkle, replay
 from blockframes.plans import chain_jobs
-from tests.blockdata import COINBASE_INDEX, dsha
-from tests.bruteforce import ZERO_HEX, Chain, best_chains
+from blockframes.plans.chain import chain_from_raw
+from tests.blockdata import COINBASE_INDEX, block_hash, block_record, coinbase, dsha, tx_bytes, txid
+from tests.bruteforce import ZERO_HEX, Chain, best_chains, decoded_chain
 
 
 def replayed(blocks):
@@ -104,3 +105,34 @@ def test_branches_of_any_number_of_transactions(spark, n):
     for r in found:
         assert climb(r.txid, r.tx_index, r.branch) == root.hex() and r.proves == (r.block_hash == b"b".hex())
         assert len(r.branch) == (n - 1).bit_length()
+
+
+def reorganised(before, after):
+    """``txid → (change, output value, replacement)`` between two states of a chain."""
+    then, now = ({t["txid"] for path in best_chains(c).values() for h in path for t in c.blocks[h]["txs"]} for c in (before, after))
+    txs = {t["txid"]: t for r in after.blocks.values() for t in r["txs"]}
+    spent = {k: {(p, i) for p, i, _, _ in t["inputs"]} - {(ZERO_HEX, COINBASE_INDEX)} for k, t in txs.items()}
+    return {k: ("gained" if k in now else "lost", sum(v for v, _ in txs[k]["outputs"]),
+                None if k in now else min((o for o in now if o != k and spent[o] & spent[k]), default=None)) for k in then ^ now}
+
+
+def test_reorganisation_by_the_later_crawl(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    found = chain_jobs.job_reorg_report(spark, folder).collect()
+    want = reorganised(Chain(folder, ("block_archive",)), Chain(folder))
+    assert want and {r.txid: tuple(r)[1:] for r in found} == want
+
+
+def test_a_branch_that_takes_over(spark):
+    source = coinbase(1)
+    pay = [tx_bytes([(txid(source), 0, b"", 0)], [(v, b"")]) for v in (5, 6, 7)]
+    root = block_record([source])
+    a, b = (block_record([coinbase(k), tx], prev=block_hash(root), nonce=k) for k, tx in ((2, pay[0]), (3, pay[1])))
+    longer = block_record([coinbase(4)], prev=block_hash(b))
+    apart = block_record([coinbase(5), pay[2]], prev="ab" * 32)
+    rows = [("early", r) for r in (root, a)] + [("late", r) for r in (b, longer, apart, a)]
+    chain = chain_from_raw(spark, spark.createDataFrame(rows, "source string, raw binary"))
+    found = {bytes(r.txid).hex(): (r.change, r.output_value, r.replaced_by and bytes(r.replaced_by).hex())
+             for r in chain_jobs.reorg_report(chain, "early").collect()}
+    assert found == reorganised(decoded_chain([root, a]), decoded_chain([r for _, r in rows]))
+    assert found[txid(pay[0])] == ("lost", 5, min(txid(pay[1]), txid(pay[2])))
