@@ -8,9 +8,14 @@ hold anything nearer than the gap between the query's own distance and the
 split; it is skipped if that gap, times ``relax``, exceeds the distance of the
 worst neighbour found so far. ``relax`` 1 is exact; larger values skip more.
 
-Queries move through the trees in blocks. Each block meets each shard once,
-and the best of all shards are merged by a ranked aggregation, so neither the
-vectors nor the queries are ever gathered in one place.
+Queries move through the trees in blocks. Each block meets each shard once and a tree
+is built once for all queries of a block. The best of all shards are merged by a
+ranked aggregation, so neither the vectors nor the queries are ever gathered in
+one place. Within a leaf, one matrix product tells which vectors could be near enough;
+only their distances are worked out from the differences.
+
+In spaces of many dimensions most distances are alike and an exact search has to
+compare nearly everything, whatever the index; ``relax`` is then the way to less work.
 
 Vectors that are null, all zero, or hold a null or non-finite component take no
 part, neither as queries nor as candidates; nor do rows without an id. Repeated
@@ -34,9 +39,11 @@ from blockframes.session import settle
 from .work_tables import sorted_groups
 
 SHARD_ROWS = 20_000
-BLOCK_QUERIES = 2000
+BLOCK_QUERIES = 50_000
+#: Queries of a block that go through a tree at once.
+STEP = 1000
 #: Vectors in a leaf, which are all compared.
-LEAF = 128
+LEAF = 512
 
 
 class Node(NamedTuple):
@@ -72,21 +79,42 @@ def build(vectors: np.ndarray, order: np.ndarray, first: int, end: int) -> Node:
                 build(vectors, order, first + 1, middle), build(vectors, order, middle, end))
 
 
-class Search:
-    """The ``k`` nearest vectors of one shard for a block of queries."""
+class Shard:
+    """Vectors arranged as a tree, with their squared lengths."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.arange(len(ids))
         self.tree = build(vectors, order, 0, len(ids))
         self.ids, self.vectors = ids[order], vectors[order]
-        self.query_ids, self.queries, self.relax = query_ids, queries, relax
+        self.lengths = np.einsum("ij,ij->i", self.vectors, self.vectors)
+
+
+class Search:
+    """The ``k`` nearest vectors of one shard for some queries."""
+
+    def __init__(self, shard: Shard, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float):
+        self.shard, self.query_ids, self.queries, self.relax = shard, query_ids, queries, relax
+        self.lengths = np.einsum("ij,ij->i", queries, queries)
         self.best = np.full((len(queries), k), np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
-        self.visit(self.tree, np.arange(len(queries)))
+        self.visit(shard.tree, np.arange(len(queries)))
+
+    def leaf_distances(self, asking: np.ndarray, first: int, end: int) -> np.ndarray:
+        """Distances to a leaf's vectors; infinite for those that can't be among the best."""
+        lengths = self.lengths[asking, None] + self.shard.lengths[first:end]
+        rough = lengths - 2 * self.queries[asking] @ self.shard.vectors[first:end].T
+        # The product's rounding errors are far below this slack.
+        q, v = np.nonzero(rough <= self.best[asking, -1:] ** 2 + 1e-9 * lengths)
+        out = np.full(rough.shape, np.inf)
+        for a in range(0, len(q), 1 << 16):
+            i, j = q[a:a + (1 << 16)], v[a:a + (1 << 16)]
+            gap = self.shard.vectors[first + j] - self.queries[asking[i]]
+            out[i, j] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+        return out
 
     def offer(self, asking: np.ndarray, first: int, gap: np.ndarray) -> None:
         """Take the vectors from ``first`` on, at distances ``gap``, into the best of the asking queries."""
-        ids = np.broadcast_to(self.ids[first:first + gap.shape[1]], gap.shape)
+        ids = np.broadcast_to(self.shard.ids[first:first + gap.shape[1]], gap.shape)
         gap = np.where(ids == self.query_ids[asking, None], np.inf, gap)
         worth = gap.min(axis=1) <= self.best[asking, -1]
         asking, gap, ids = asking[worth], gap[worth], ids[worth]
@@ -98,9 +126,9 @@ class Search:
         if not len(asking) or node.first == node.end:
             return
         if node.near is None:
-            self.offer(asking, node.first, distances(self.queries[asking], self.vectors[node.first:node.end]))
+            self.offer(asking, node.first, self.leaf_distances(asking, node.first, node.end))
             return
-        gap = distances(self.queries[asking], self.vectors[node.first:node.first + 1])
+        gap = distances(self.shard.vectors[node.first:node.first + 1], self.queries[asking]).T
         self.offer(asking, node.first, gap)
         beyond = gap[:, 0] - node.split
         inside = beyond <= 0
@@ -149,11 +177,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
             asked, held = cell.filter(asks), cell.filter(pc.invert(asks))
             if not len(asked) or not len(held):
                 continue
-            ids = asked["vec_id"].to_numpy()
-            s = Search(held["vec_id"].to_numpy(), _matrix(held["v"].combine_chunks()), ids, _matrix(asked["v"].combine_chunks()), k, relax)
-            hit = np.isfinite(s.best)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, hit.sum(axis=1))), pa.array(s.found[hit]), pa.array(s.best[hit])],
-                                             ["query_id", "vec_id", "score"])
+            shard = Shard(held["vec_id"].to_numpy(), _matrix(held["v"].combine_chunks()))
+            for a in range(0, len(asked), STEP):
+                some = asked.slice(a, STEP)
+                ids = some["vec_id"].to_numpy()
+                s = Search(shard, ids, _matrix(some["v"].combine_chunks()), k, relax)
+                hit = np.isfinite(s.best)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, hit.sum(axis=1))), pa.array(s.found[hit]), pa.array(s.best[hit])],
+                                                 ["query_id", "vec_id", "score"])
 
     found = (cells.select("cell", "vec_id", "v", "asks").repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(search, "query_id long, vec_id long, score double"))
