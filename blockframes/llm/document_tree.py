@@ -9,12 +9,16 @@ white space up to the next.
 The fingerprint is a string: 16 hexadecimal digits of the root, then for each
 piece four characters of its hash and one that says what ends there: ``.`` the
 piece, ``,`` its paragraph, ``;`` its section. Equal texts have equal
-fingerprints. Where roots differ, comparing pieces shows what two texts share
-and where they part. Null texts count as empty: they have a root and no pieces.
+fingerprints. Where roots differ, :func:`edits` compares sections, goes down into the
+paragraphs of those that differ, and into their pieces, and so tells from two
+fingerprints alone which pieces were replaced by which; :func:`pieces` cuts a text
+into these. Null texts count as empty: they have a root and no pieces.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,11 +43,13 @@ def _combine(children: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(children ^ mix(place.astype(np.uint64) + np.uint64(1))), first))
 
 
-def fingerprints(column: pa.Array, hasher: SpanHasher) -> pa.Array:
-    data, offsets = text_bytes(column)
-    rows = len(column)
+def cut(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte, end and level of every piece; ``hasher`` has read ``data``.
+
+    At level 1 the piece ends its paragraph, at level 2 its section too.
+    """
+    rows = len(offsets) - 1
     starts, ends, at = runs(~is_space(data), offsets)
-    hasher.read(data)
     # The white space after a word tells whether a paragraph or a section ends.
     row = np.repeat(np.arange(rows), np.diff(at))
     following = np.r_[starts[1:], len(data)]
@@ -57,7 +63,14 @@ def fingerprints(column: pa.Array, hasher: SpanHasher) -> pa.Array:
     # A piece begins where the last one ended, or with the text.
     begin = np.r_[0, end[:-1]][:len(end)]
     first = np.r_[True, row[1:] != row[:-1]][:len(row)]
-    begin = np.where(first, offsets[:-1][row], begin)
+    return row, np.where(first, offsets[:-1][row], begin), end, level
+
+
+def fingerprints(column: pa.Array, hasher: SpanHasher) -> pa.Array:
+    data, offsets = text_bytes(column)
+    rows = len(column)
+    hasher.read(data)
+    row, begin, end, level = cut(data, offsets, hasher)
     piece = hasher.spans(begin, end)
 
     node, up = piece, level
@@ -116,6 +129,91 @@ def fingerprint(text: Column) -> Column:
     return made(text)
 
 
+def pieces(text: Column) -> Column:
+    """The pieces of each ``text``, in order; together they are the text, but for texts without words, which have none."""
+
+    @F.arrow_udf("array<string>")
+    def made(column: pa.Array) -> pa.Array:
+        hasher, parts = SpanHasher(), []
+        for a, b in slices(column):
+            data, offsets = text_bytes(column[a:b])
+            hasher.read(data)
+            row, begin, end, _ = cut(data, offsets, hasher)
+            texts = pa.array([data[i:j].tobytes() for i, j in zip(begin, end)], pa.binary()).cast(pa.string())
+            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(b - a + 1)), pa.int32()), texts))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
+
+    return made(text)
+
+
+def _aligned(left: list[str], right: list[str]) -> list[tuple[int, int]]:
+    """Places of equal children that keep their order: common beginnings and ends, and between them those that occur once."""
+    same, n, m = 0, len(left), len(right)
+    while same < min(n, m) and left[same] == right[same]:
+        same += 1
+    while n > same and m > same and left[n - 1] == right[m - 1]:
+        n, m = n - 1, m - 1
+    once = [{x for x, k in Counter(side).items() if k == 1} for side in (left[same:n], right[same:m])]
+    place = {x: j for j, x in enumerate(right[same:m], same) if x in once[1]}
+    pairs = [(i, place[x]) for i, x in enumerate(left[same:n], same) if x in once[0] and x in place]
+    # The longest chain of pairs that rises on both sides.
+    ends: list[int] = []
+    chains: list[tuple] = []
+    for i, j in pairs:
+        at = bisect_left(ends, j)
+        chain = ((i, j), chains[at - 1] if at else None)
+        ends[at:at + 1], chains[at:at + 1] = [j], [chain]
+    middle, chain = [], chains[-1] if chains else None
+    while chain:
+        pair, chain = chain
+        middle.append(pair)
+    return [*((k, k) for k in range(same)), *reversed(middle), *((n + k, m + k) for k in range(len(left) - n))]
+
+
+def differences(left: str, right: str) -> list[tuple[int, int, int, int]]:
+    """``first, end, other_first, other_end``: pieces of ``left`` that other pieces of ``right`` stand for, in order."""
+    found = []
+
+    def children(body: str, first: int, end: int, marks: str) -> list[tuple[int, int]]:
+        stops = [k + 1 for k in range(first, end) if body[5 * k + 4] in marks or k + 1 == end]
+        return list(zip([first, *stops], stops))
+
+    def descend(a: tuple[int, int], b: tuple[int, int], levels: tuple[str, ...]) -> None:
+        if a[0] == a[1] or b[0] == b[1] or not levels:
+            if a[0] < a[1] or b[0] < b[1]:
+                found.append((*a, *b))
+            return
+        ours, theirs = (children(body, *span, levels[0]) for body, span in zip(bodies, (a, b)))
+        keys = [[body[5 * i:5 * j] for i, j in parts] for body, parts in zip(bodies, (ours, theirs))]
+        at, other = a[0], b[0]
+        for i, j in _aligned(*keys):
+            descend((at, ours[i][0]), (other, theirs[j][0]), levels[1:])
+            at, other = ours[i][1], theirs[j][1]
+        descend((at, a[1]), (other, b[1]), levels[1:])
+
+    bodies = left[ROOT:], right[ROOT:]
+    if left != right:
+        descend((0, len(bodies[0]) // 5), (0, len(bodies[1]) // 5), (";", ",;", ".,;"))
+    return found
+
+
+def edits(left: Column, right: Column) -> Column:
+    """Where two fingerprints differ, as an array of the places that :func:`differences` finds; null if either is null.
+
+    Equal fingerprints have none, and so have different texts without words.
+    """
+    kind = "struct<first: int, end: int, other_first: int, other_end: int>"
+
+    @F.arrow_udf(f"array<{kind}>")
+    def found(left: pa.Array, right: pa.Array) -> pa.Array:
+        names = ("first", "end", "other_first", "other_end")
+        rows = [None if a is None or b is None else [dict(zip(names, x)) for x in differences(a, b)]
+                for a, b in zip(left.to_pylist(), right.to_pylist())]
+        return pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in names])))
+
+    return found(left, right)
+
+
 def edit_report(texts: DataFrame) -> DataFrame:
     """Fingerprint documents, an edited version of each and another text, and compare them.
 

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pyarrow as pa
@@ -59,3 +60,32 @@ def test_likeness_follows_edits(spark):
     assert near["same"] == near["empty"] == 1 and near["other"] < 0.1 and near["gone"] == 0
     assert 0.35 < near["half"] < 0.65 and near["tail"] > 0.95
     assert documents(spark, []).select(tree.fingerprint(F.col("text"))).count() == 0
+
+
+def test_edits_lead_from_one_text_to_the_other(spark):
+    draw = random.Random(1)
+    sections = ["\n".join(prose(k * 9 + j, 30) for j in range(4)) for k in range(12)]
+    text = "\n\n".join(sections)
+    moved = "\n\n".join(sections[3:] + sections[:3])
+    cases = [(text, text), (text, ""), (text, None), ("a b", "a  b"), (text, moved), (text, text + " more"), ("same " * 300, "same " * 200),
+             (text, text.replace(" ba", " new", 3)), (text, "\n\n".join(sections[:5] + [prose(999, 50)] + sections[5:]))]
+    for _ in range(20):
+        words = text.split(" ")
+        for _ in range(draw.randrange(1, 6)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randrange(4)] = prose(draw.randrange(999), draw.randrange(1, 5)).split(" ")
+        cases.append((text, " ".join(words)))
+    texts = spark.createDataFrame([(k, *c) for k, c in enumerate(cases)], "doc_id long, a string, b string")
+    found = texts.select("doc_id", tree.pieces(F.col("a")).alias("a"), tree.pieces(F.col("b")).alias("b"),
+                         tree.edits(tree.fingerprint(F.col("a")), tree.fingerprint(F.col("b"))).alias("edits")).collect()
+    for r in found:
+        ours, theirs = r.a or [], r.b or []
+        out, at = [], 0
+        for e in r.edits:
+            out += ours[at:e.first] + theirs[e.other_first:e.other_end]
+            at = e.end
+        assert ["".join(ours), "".join(theirs)] == [t or "" for t in cases[r.doc_id]]
+        assert "".join(out + ours[at:]) == (cases[r.doc_id][1] or "")
+        if r.doc_id >= 9:
+            assert sum(e.end - e.first for e in r.edits) <= 30 < len(ours) / 3
+    assert found[0].edits == [] and len(found[8].edits) == 1 and found[8].edits[0].first == found[8].edits[0].end
