@@ -23,6 +23,7 @@ from blockframes.operators import tables
 from blockframes.operators.decode import decode_records
 from blockframes.session import setting
 from blockframes.sources.warehouse import union_sources
+from blockframes.streaming.compaction import FolderMerger, current_parts, latest_rows
 
 if TYPE_CHECKING:
     import pandas as pd
@@ -175,7 +176,8 @@ def _revised(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
         yield pd.DataFrame({"block_hash": [key[0]], "n_inputs": [len(order)], "payload": [value[order].astype("<i8").tobytes()]})
 
 
-def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
+def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str,
+                        files_per_batch: int | None = None, merge_at: int | None = None) -> None:
     """Keep per-block payloads current as blocks and late outputs arrive.
 
     One query decodes records once and appends their inputs and outputs to tables
@@ -185,6 +187,9 @@ def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str) ->
     the history is. ``payloads`` gets a row for every block that a batch
     changed; the highest batch wins.
 
+    ``files_per_batch`` bounds what the second query takes at once; by default it takes all there is. With
+    ``merge_at``, so many small folders of ``payloads`` are merged into one whenever they have gathered.
+
     Every coinbase input names the same outpoint. They have no value to wait for
     and go to their vectors directly.
     """
@@ -199,7 +204,8 @@ def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str) ->
          .trigger(availableNow=True).start())
     if not _exists(spark, f"{out_dir}/inputs"):
         return
-    inputs, outputs = (spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(f"{out_dir}/{name}")
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    inputs, outputs = (spark.readStream.schema(schema).options(ignoreMissingFiles="true", **limit).parquet(f"{out_dir}/{name}")
                        for name, schema in (("inputs", INPUTS), ("outputs", OUTPUTS)))
     place = (F.shiftleft(F.col("tx_index").cast("bigint"), 32) + F.col("input_index")).alias("place")
     points = (outputs.select(F.col("txid").alias("prev_txid"), F.col("output_index").cast("bigint").alias("prev_index"), "value")
@@ -210,8 +216,13 @@ def stream_input_values(spark: SparkSession, stream: DataFrame, out_dir: str) ->
     vectors = asked.unionByName(found).groupBy("block_hash").applyInPandasWithState(
         _revised, PAYLOADS, VECTOR_STATE, "append", "NoTimeout")
 
+    merger = merge_at and FolderMerger(spark, f"{out_dir}/payloads", PAYLOADS, "block_hash", merge_at)
+
     def keep(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_dir}/payloads", batch_id)
+        if merger:
+            merger.write(batch, batch_id)
+        else:
+            _write_batch(batch, f"{out_dir}/payloads", batch_id)
 
     with state_on_disk(spark):
         query = (vectors.writeStream.foreachBatch(keep).option("checkpointLocation", f"{out_dir}/_checkpoint/values")
@@ -225,10 +236,8 @@ def column_names(schema: str) -> list[str]:
 
 def current_payloads(spark: SparkSession, out_dir: str) -> DataFrame:
     """``block_hash, n_inputs, payload_hex``: each block's payload from its latest batch."""
-    p = read_table(spark, f"{out_dir}/payloads", PAYLOADS)
-    latest = p.groupBy("block_hash").agg(F.max_by(F.struct("n_inputs", "payload"), "batch").alias("p"))
-    return latest.select(hex_str("block_hash").alias("block_hash"), "p.n_inputs",
-                         F.lower(F.hex("p.payload")).alias("payload_hex"))
+    latest = latest_rows(spark, current_parts(spark, f"{out_dir}/payloads"), PAYLOADS, "block_hash")
+    return latest.select(hex_str("block_hash").alias("block_hash"), "n_inputs", hex_str("payload").alias("payload_hex"))
 
 
 # --- The unspent set --------------------------------------------------------
