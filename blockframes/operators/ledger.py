@@ -113,3 +113,24 @@ def tx_fees(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame,
                     F.col("tx_size").cast("int"), "input_total", "output_total",
                     fee.alias("fee"),
                     (fee.cast("double") / F.col("tx_size")).alias("fee_per_byte"), *keep))
+
+
+def output_spenders(best: DataFrame, transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Every output with the input that spends it.
+
+    Columns: ``block_hash, tx_index, output_index``; ``n_spenders``, the number of transactions that spend the output;
+    and ``spending_txid, spending_index, confirmed`` of one of them, null if there is none. Of several a confirmed one, in a
+    block of ``best``, comes first, then the smallest txid.
+    """
+    confirmed = (transactions.select("txid", "block_hash").join(best.select("block_hash"), "block_hash", "left_semi")
+                 .select("txid").distinct().withColumn("confirmed", F.lit(True)))
+    spends = (inputs.where(~is_coinbase_input()).groupBy("txid", "prev_txid", "prev_index").agg(F.min("input_index").alias("input_index"))
+              .join(confirmed, "txid", "left"))
+    first = F.min(F.struct(F.col("confirmed").isNull().alias("open"), "txid", "input_index")).alias("first")
+    spent = (spends.groupBy(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("place"))
+             .agg(F.count(F.lit(1)).alias("n_spenders"), first))
+    return (outputs.select("block_hash", "tx_index", "output_index", "txid", F.col("output_index").cast("bigint").alias("place"))
+            .join(spent, ["txid", "place"], "left")
+            .select("block_hash", "tx_index", "output_index", F.coalesce("n_spenders", F.lit(0)).alias("n_spenders"),
+                    F.col("first.txid").alias("spending_txid"), F.col("first.input_index").alias("spending_index"),
+                    (~F.col("first.open")).alias("confirmed")))

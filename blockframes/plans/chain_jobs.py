@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from blockframes.functions.codec import hex_str
 from blockframes.functions.scripts import compact_target
 from blockframes.operators import chaintree, merkle
+from blockframes.operators.ledger import output_spenders
 from blockframes.operators.replay import replay
 from blockframes.operators.runs import heights_from_tip, new_links, new_runs, standing
+from blockframes.operators.snapshot import unspent_at_tips, write_snapshot
 from blockframes.operators.tables import is_coinbase_input
 from blockframes.plans.chain import Chain, open_chain
-from blockframes.session import cut_lineage, settle
+from blockframes.session import cut_lineage, new_work_path, require_shared_dir, settle
 
 
 def with_work(blocks: DataFrame) -> DataFrame:
@@ -72,3 +74,26 @@ def job_reorg_report(spark: SparkSession, root: str) -> DataFrame:
     """Transactions that gain or lose their confirmation when the later crawl is added, and what replaced the lost ones."""
     found = reorg_report(open_chain(spark, root), "block_archive")
     return found.withColumns({c: hex_str(c) for c in ("txid", "replaced_by")})
+
+
+def job_utxo_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish what each best chain leaves unspent as checksummed objects; one row per object."""
+    require_shared_dir(spark)
+    chain = open_chain(spark, root)
+    unspent = unspent_at_tips(chaintree.best_chains(with_work(chain.blocks)), chain.inputs, chain.outputs)
+    return write_snapshot(unspent, new_work_path(spark, "snapshot"))
+
+
+def write_output_spenders(chain: Chain, out_dir: str) -> DataFrame:
+    """Write one record per block, ``block_hash`` and its ``outputs`` in order, each with the input that spends it."""
+    found = output_spenders(chaintree.best_chains(with_work(chain.blocks)), chain.transactions, chain.inputs, chain.outputs)
+    fields = [hex_str(c).alias(c) if c == "spending_txid" else F.col(c) for c in found.columns if c != "block_hash"]
+    (found.groupBy("block_hash").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("outputs"))
+     .withColumn("block_hash", hex_str("block_hash")).write.parquet(out_dir))
+    return chain.blocks.sparkSession.read.parquet(out_dir)
+
+
+def job_output_spenders(spark: SparkSession, root: str) -> DataFrame:
+    """Every output with the input that spends it, so that a payment can be followed forward."""
+    require_shared_dir(spark)
+    return write_output_spenders(open_chain(spark, root), new_work_path(spark, "output-spenders")).selectExpr("block_hash", "inline(outputs)")

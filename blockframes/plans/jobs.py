@@ -20,7 +20,7 @@ from blockframes.operators import spends, tables
 from blockframes.operators.decode import block_headers as decode_headers
 from blockframes.operators.decode import block_headers_display, decode_records
 from blockframes.operators.rebalance import rebalance
-from blockframes.operators.vectors import block_vectors, entries_text, packed_payloads
+from blockframes.operators.vectors import block_vectors, entries_text, packed_payloads, payload_problems, unpacked_payloads
 from blockframes.operators.witness import decode_witness_records, witness_transactions
 from blockframes.plans.chain import Chain, chain_from_raw, open_chain, spread
 from blockframes.session import WorkTables, cut_lineage, new_work_path, require_shared_dir, settle
@@ -98,6 +98,24 @@ def job_input_values(spark: SparkSession, root: str) -> DataFrame:
     return payloads_display(result.payloads)
 
 
+def run_unpack_payloads(payloads: DataFrame, chain: Chain, out_dir: str) -> DataFrame:
+    """Turn ``block_hash, payload`` rows, as a table or a SequenceFile has them, back into one row per input.
+
+    Writes ``inputs``, which is returned, and ``left_out``: each ``block_hash`` without usable payload, with the ``reason``.
+    """
+    work = WorkTables()
+    found = work.settle(payload_problems(payloads, chain.blocks), "payload-problems")
+    found.where("problem is not null").select("block_hash", F.col("problem").alias("reason")).write.parquet(f"{out_dir}/left_out")
+    unpacked_payloads(found.where("problem is null").drop("problem"), chain.inputs).write.parquet(f"{out_dir}/inputs")
+    work.drop()
+    return payloads.sparkSession.read.parquet(f"{out_dir}/inputs")
+
+
+def job_unpack_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Published vectors as one row per input, without valuing the chain again."""
+    return run_unpack_payloads(Warehouse(spark, root).table("block_payloads"), open_chain(spark, root), _new_dir(spark, "unpacked"))
+
+
 # --- The grouped method, kept for compatibility -----------------------------
 
 def run_input_values_grouped(spark: SparkSession, chain: Chain,
