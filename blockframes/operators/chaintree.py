@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframes.session import cut_lineage
+from blockframes.session import cut_lineage, cut_round
+
 
 class CycleError(ValueError):
     """Parent links form a cycle, so some blocks have no root."""
@@ -55,9 +56,9 @@ def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
     w = (blocks.select(F.col("block_hash").alias("node"), F.col(work).alias("w"))
          if work else blocks.select(F.col("block_hash").alias("node"),
                                     F.lit(0).cast("decimal(38,0)").alias("w")))
-    state = cut_lineage(links.join(w, "node").select(
+    state = cut_round(links.join(w, "node").select(
         "node", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("n"),
-        "w", F.col("node").alias("top")))
+        "w", F.col("node").alias("top")), 0)
     total = state.count()
     jumps: list[DataFrame] = []
     while True:
@@ -75,7 +76,7 @@ def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
         moved = moving.join(nxt, "anc").select(
             "node", F.col("a_anc").alias("anc"), (F.col("n") + F.col("a_n")).alias("n"),
             (F.col("w") + F.col("a_w")).alias("w"), F.col("a_top").alias("top"))
-        state = cut_lineage(state.where(F.col("anc").isNull()).unionByName(moved))
+        state = cut_round(state.where(F.col("anc").isNull()).unionByName(moved), len(jumps))
     out = state.select(F.col("node").alias("block_hash"), (F.col("n") - 1).alias("height"),
                        F.col("top").alias("root_hash"), F.col("w").alias("chainwork"))
     return (out if work else out.drop("chainwork")), jumps
@@ -100,10 +101,10 @@ def path_to_root(start: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     After processing ``J_0 .. J_k`` the set holds every ancestor within
     ``2^(k+1) - 1`` steps, since each distance is a sum of distinct powers of two.
     """
-    reached = cut_lineage(start.select("node").distinct())
-    for j in jumps:
+    reached = cut_round(start.select("node").distinct(), 0)
+    for k, j in enumerate(jumps, 1):
         more = reached.join(j, "node").select(F.col("anc").alias("node"))
-        reached = cut_lineage(reached.unionByName(more).distinct())
+        reached = cut_round(reached.unionByName(more).distinct(), k)
     return reached
 
 
@@ -118,12 +119,11 @@ def nearest_marked_ancestor(start: DataFrame, jumps: list[DataFrame],
     """
     flags = marked.select(F.col("node").alias("anc"), F.lit(True).alias("is_marked"))
     cur = start.select("node", F.col("node").alias("at"))
-    for j in reversed(jumps):
+    for k, j in enumerate(reversed(jumps), 1):
         step = (cur.join(j.withColumnRenamed("node", "at"), "at", "left")
                 .join(flags, "anc", "left"))
         move = F.col("anc").isNotNull() & F.col("is_marked").isNull()
-        cur = cut_lineage(step.select("node", F.when(move, F.col("anc")).otherwise(F.col("at"))
-                                      .alias("at")))
+        cur = cut_round(step.select("node", F.when(move, F.col("anc")).otherwise(F.col("at")).alias("at")), k)
     parent = jumps[0].withColumnRenamed("node", "at") if jumps else None
     if parent is None:
         return cur.select("node", F.lit(None).cast("binary").alias("fork"))

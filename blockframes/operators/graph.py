@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframes.session import WorkTables, cut_lineage, setting
+from blockframes.session import WorkTables, cut_lineage, cut_round, setting
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -56,8 +56,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     self-loops and repeats allowed). Node values only need an order.
     """
     e = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(cut_lineage(_large_star(e))))
+    for k in range(max_rounds):
+        # A round joins twice.
+        nxt = cut_round(_small_star(cut_lineage(_large_star(e))), 2 * k)
         changed = (nxt.join(e, ["a", "b"], "left_anti").limit(1).count()
                    + e.join(nxt, ["a", "b"], "left_anti").limit(1).count())
         e = nxt

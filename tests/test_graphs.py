@@ -1,6 +1,7 @@
 """Block trees and spend-graph algorithms against plain-Python versions."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -129,3 +130,14 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
     for i in range(n):
         assert abs(ranks[i] - r[i]) <= 1e-6 * r[i]
+
+
+def test_size_estimates_of_block_trees_stay_short(spark, capsys):
+    rows = [(b"%04d" % k, b"%04d" % (k - 1), k, 1) for k in range(1, 1200)]
+    blocks = spark.createDataFrame(rows, "block_hash binary, prev_block_hash binary, time bigint, work bigint")
+    found = chaintree.best_chains(blocks.withColumn("work", F.col("work").cast("decimal(38,0)")))
+    assert found.count() == 1199
+    capsys.readouterr()
+    found.explain(mode="cost")
+    exponents = [int(n) for n in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)]
+    assert max(exponents, default=0) < 2000
