@@ -1,8 +1,12 @@
 """Decoding: golden blocks, every varint branch, and every kind of broken record."""
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from blockframes.functions.codec import hex_str, int64_le_bytes, le_int64, reverse_bytes
+from blockframes.operators import decode
 from blockframes.operators.decode import block_headers, block_headers_display, decode_records
 from blockframes.operators.merkle import merkle_root
 from tests.blockdata import (
@@ -148,3 +152,14 @@ def test_block_hash_matches_reader(spark):
     rec = block_record([coinbase(3)], prev="ab" * 32, time=1330000000, nonce=12345)
     got = block_headers_display(block_headers(_raw(spark, [rec]))).first().block_hash
     assert got == block_hash(rec)
+
+
+def test_decoding_holds_few_records_at_once():
+    many = [([(f"{k:064x}", n, b"", 0) for n in range(20)], [(n, b"") for n in range(20)]) for k in range(10)]
+    raw = block_record([coinbase(1)] + [tx_bytes(*t) for t in many])
+    batch = pa.record_batch({"raw": pa.array([raw] * 1000, pa.binary())})
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in decode._body_decoder(True, True, decode.BATCH_BYTES)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1000 and peak < 4 * batch.nbytes
