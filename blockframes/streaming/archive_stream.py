@@ -33,22 +33,25 @@ RAW_SCHEMA = "raw binary"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 files_per_batch: int | None = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """The files of ``<name>.parquet``, one file or a folder of part files, as a stream.
 
-    With ``files_per_batch`` None the first batch takes all files present.
+    With ``bytes_per_batch`` a batch takes as many of the waiting files as fit, at least one, instead of
+    ``files_per_batch``. With neither, the first batch takes all files present.
     """
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    elif files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark takes a plain path for a folder; a pattern may match either.
     return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 
 
 def read_archive_stream(spark: SparkSession, folder: str, names: tuple[str, ...],
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """``source, raw`` rows of the named tables of ``folder``, as one stream."""
-    return union_sources([table_stream(spark, folder, name, RAW_SCHEMA, files_per_batch)
+    return union_sources([table_stream(spark, folder, name, RAW_SCHEMA, files_per_batch, bytes_per_batch)
                           .select(F.lit(name).alias("source"), "raw") for name in names])
 
 

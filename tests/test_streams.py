@@ -122,3 +122,16 @@ def test_confirmations_of_the_archives(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     found = {r.txid: tuple(r)[1:] for r in streams.stream_confirmations(spark, folder).collect()}
     assert found == confirmed(Chain(folder)) and 0 in {n for n, _ in found.values()}
+
+
+def test_waiting_files_are_taken_together_up_to_a_size(spark, scratch):
+    for k in range(4):
+        add_file(spark, scratch, "archive", [(block_record([coinbase(k)], nonce=k),)], "raw binary")
+
+    def batches(size):
+        out = os.path.join(scratch, f"out-{size}")
+        archive_stream.stream_utxo(spark, archive_stream.read_archive_stream(spark, scratch, ("archive",), bytes_per_batch=size), out)
+        assert archive_stream.current_utxo(spark, out).count() == 4
+        return len([name for name in os.listdir(f"{out}/created") if name.startswith("batch=")])
+
+    assert batches(1) == 4 and batches(1 << 20) == 1
