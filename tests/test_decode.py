@@ -1,6 +1,8 @@
 """Decoding: golden blocks, every varint branch, and every kind of broken record."""
 
+import gc
 import tracemalloc
+import weakref
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -163,3 +165,15 @@ def test_decoding_holds_few_records_at_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert rows == 1000 and peak < 4 * batch.nbytes
+
+
+def test_broken_records_are_not_kept():
+    """Their bytes and the batch they were in are free once the batch is out, however many there are."""
+    whole = block_record([coinbase(1)])
+    columns = decode._Columns()
+    columns.add_record(whole[:-3], True, True)
+    assert columns.rec["reason"] == ["overrun"]
+    left = weakref.ref(columns)
+    del columns
+    gc.collect()
+    assert left() is None
