@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,10 +71,22 @@ def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch bigint").parquet(table)
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Queries started within keep their state in RocksDB, so it may outgrow the executors' memory."""
-    return setting(spark, "spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def state_parts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started within split their state into two parts for each core at most.
+
+    Every part costs time and a report to the driver in every batch, however little it holds. If parts grew in
+    number with the data as batches do, these costs would grow with its square.
+    """
+    name = "spark.sql.shuffle.partitions"
+    return setting(spark, name, str(min(int(spark.conf.get(name)), 2 * spark.sparkContext.defaultParallelism)))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """:func:`state_parts` for queries that keep their state in RocksDB, so it may outgrow the executors' memory."""
+    with state_parts(spark), setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"):
+        yield
 
 
 def _run(query) -> None:
@@ -147,9 +159,11 @@ def stream_daily_totals(spark: SparkSession, stream: DataFrame, out_dir: str) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    _run(daily.writeStream.outputMode("complete").foreachBatch(handle)
-         .option("checkpointLocation", f"{out_dir}/_checkpoint")
-         .trigger(availableNow=True).start())
+    with state_parts(spark):
+        query = (daily.writeStream.outputMode("complete").foreachBatch(handle)
+                 .option("checkpointLocation", f"{out_dir}/_checkpoint")
+                 .trigger(availableNow=True).start())
+    _run(query)
     return spark.read.parquet(table)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blockframes.operators import publish as pub
 from blockframes.plans import streams
+from blockframes.session import setting
 from blockframes.streaming import archive_stream, confirmations, publish_stream
 from tests.blockdata import block_hash, block_record, coinbase, tx_bytes, txid
 from tests.bruteforce import Chain, best_chains, decoded_chain
@@ -135,3 +136,12 @@ def test_waiting_files_are_taken_together_up_to_a_size(spark, scratch):
         return len([name for name in os.listdir(f"{out}/created") if name.startswith("batch=")])
 
     assert batches(1) == 4 and batches(1 << 20) == 1
+
+
+def test_state_has_no_more_parts_than_cores_can_use(spark, scratch):
+    add_file(spark, scratch, "archive", [(block_record([coinbase(1)]),)], "raw binary")
+    cores, out = spark.sparkContext.defaultParallelism, os.path.join(scratch, "out")
+    with setting(spark, "spark.sql.shuffle.partitions", str(4 * cores)):
+        daily = archive_stream.stream_daily_totals(spark, archive_stream.read_archive_stream(spark, scratch, ("archive",)), out)
+    assert [r.n_blocks for r in daily.collect()] == [1]
+    assert len([name for name in os.listdir(f"{out}/_checkpoint/state/0") if name.isdigit()]) == 2 * cores
