@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from blockframes.functions.codec import hex_str, int64_le_bytes, le_int64, reverse_bytes
-from blockframes.operators import decode
+from blockframes.operators import decode, tables
 from blockframes.operators.decode import block_headers, block_headers_display, decode_records
 from blockframes.operators.merkle import merkle_root
 from tests.blockdata import (
@@ -177,3 +177,21 @@ def test_broken_records_are_not_kept():
     del columns
     gc.collect()
     assert left() is None
+
+
+def test_only_repeated_blocks_are_shuffled_with_their_transactions(spark):
+    records = [block_record([coinbase(k)], nonce=k) for k in range(60)]
+    raw = spark.createDataFrame([("main", r) for r in records + records[:5]] + [("late", r) for r in records[3:8]], "source string, raw binary")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        blocks = tables.distinct_blocks(decode_records(raw))
+        found = {r.block_hash.hex(): (r.records, r.sources) for r in blocks.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    main, both = ["main"], ["late", "main"]
+    assert found == {block_hash(r): (2, main) if k < 3 else (3, both) if k < 5 else (2, both) if k < 8 else (1, main)
+                     for k, r in enumerate(records)}
+    # Most blocks take the branch of the union that has no shuffle.
+    branches = blocks._jdf.queryExecution().sparkPlan().toString().split("\n+- ")
+    assert "BroadcastHashJoin" in branches[0] and "SortMergeJoin" not in branches[0]
