@@ -42,10 +42,12 @@ def parent_links(blocks: DataFrame) -> DataFrame:
                 .select("node", F.lit(None).cast("binary").alias("parent"))))
 
 
-def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
+def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work", also: str | None = None
                         ) -> tuple[DataFrame, list[DataFrame]]:
     """``block_hash, height, root_hash`` (and ``chainwork`` with ``work``), plus jump tables.
 
+    The column ``also`` is summed from the root like ``work`` and keeps its name.
+
     The state row of a block covers the path segment from the block up to (not
     including) ``anc``: ``n`` blocks whose work sums to ``w``, the last being
     ``top``. Each round appends the segment of ``anc`` until ``anc`` is null.
@@ -53,12 +55,12 @@ def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
     rows still moving are exactly the jump table ``J_k`` (see :func:`jump_tables`).
     """
     links = parent_links(blocks)
-    w = (blocks.select(F.col("block_hash").alias("node"), F.col(work).alias("w"))
-         if work else blocks.select(F.col("block_hash").alias("node"),
-                                    F.lit(0).cast("decimal(38,0)").alias("w")))
+    more = [also] if also else []
+    w = blocks.select(F.col("block_hash").alias("node"),
+                      (F.col(work) if work else F.lit(0).cast("decimal(38,0)")).alias("w"), *more)
     state = cut_round(links.join(w, "node").select(
         "node", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("n"),
-        "w", F.col("node").alias("top")), 0)
+        "w", F.col("node").alias("top"), *more), 0)
     total = state.count()
     jumps: list[DataFrame] = []
     while True:
@@ -72,13 +74,14 @@ def ancestry_with_jumps(blocks: DataFrame, work: str | None = "work"
         jumps.append(moving.select("node", "anc"))
         nxt = state.select(F.col("node").alias("anc"), F.col("anc").alias("a_anc"),
                            F.col("n").alias("a_n"), F.col("w").alias("a_w"),
-                           F.col("top").alias("a_top"))
+                           F.col("top").alias("a_top"), *[F.col(c).alias(f"a_{c}") for c in more])
         moved = moving.join(nxt, "anc").select(
             "node", F.col("a_anc").alias("anc"), (F.col("n") + F.col("a_n")).alias("n"),
-            (F.col("w") + F.col("a_w")).alias("w"), F.col("a_top").alias("top"))
+            (F.col("w") + F.col("a_w")).alias("w"), F.col("a_top").alias("top"),
+            *[(F.col(c) + F.col(f"a_{c}")).alias(c) for c in more])
         state = cut_round(state.where(F.col("anc").isNull()).unionByName(moved), len(jumps))
     out = state.select(F.col("node").alias("block_hash"), (F.col("n") - 1).alias("height"),
-                       F.col("top").alias("root_hash"), F.col("w").alias("chainwork"))
+                       F.col("top").alias("root_hash"), F.col("w").alias("chainwork"), *more)
     return (out if work else out.drop("chainwork")), jumps
 
 

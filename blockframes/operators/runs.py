@@ -48,11 +48,10 @@ def standing(runs: DataFrame, links: DataFrame) -> DataFrame:
     forest = cut_lineage(runs.join(links, "run", "left").select(
         F.col("run").alias("block_hash"), F.col("base").alias("prev_block_hash"), "best", F.col("depth").alias("stands_on"),
         F.coalesce("work", F.lit(0)).cast("decimal(38,0)").alias("work"),
-        F.coalesce(F.col("depth") + 1, F.lit(0)).cast("decimal(38,0)").alias("blocks")))
+        F.coalesce(F.col("depth") + 1, F.lit(0)).cast("bigint").alias("base_height")))
     # What lies below a run adds up over the runs it stands on, for blocks as for work.
-    below, jumps = chaintree.ancestry_with_jumps(forest)
-    heights = chaintree.ancestry(forest, "blocks").select("block_hash", F.col("chainwork").cast("bigint").alias("base_height"))
-    placed = cut_lineage(forest.join(below.select("block_hash", "root_hash", "chainwork"), "block_hash").join(heights, "block_hash"))
+    below, jumps = chaintree.ancestry_with_jumps(forest, also="base_height")
+    placed = cut_lineage(forest.drop("base_height").join(below.drop("height"), "block_hash"))
     order = F.struct(F.col("best.lost") - F.col("chainwork"), "best.time", "best.block_hash")
     tips = cut_lineage(placed.groupBy("root_hash").agg(F.min_by(F.struct(
         F.col("block_hash").alias("node"), F.col("best.depth").alias("reaches"),

@@ -6,8 +6,8 @@ blocks to the forest of :mod:`blockframes.operators.runs`, whose small tables te
 block stands. Earlier transactions are not touched; :func:`confirmations` puts the tables
 together when they are read.
 
-Tables under the output folder, one ``batch=<id>`` folder per batch: ``transactions``, ``blocks``,
-``runs``, ``links`` and ``standing``. To find parents a batch reads the short rows of
+Tables under the output folder, one ``batch=<id>`` folder per batch: ``transactions``, ``arrived``,
+``blocks``, ``runs``, ``links`` and ``standing``. To find parents a batch reads the short rows of
 ``blocks``, one per block of the history; repeated blocks are dropped by Spark's state store.
 """
 
@@ -21,10 +21,10 @@ from blockframes.functions.scripts import compact_target
 from blockframes.operators import tables
 from blockframes.operators.decode import decode_records
 from blockframes.operators.runs import BLOCKS, LINKS, RUNS, STANDING, heights_from_tip, new_links, new_runs, standing
-from blockframes.session import cut_lineage
 from blockframes.streaming.archive_stream import _run, _write_batch, read_table, state_on_disk
 
 TRANSACTIONS = "block_hash binary, txid binary"
+ARRIVED = "block_hash binary, prev_block_hash binary, time bigint, work decimal(38,0)"
 
 
 def stream_confirmations(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
@@ -43,8 +43,10 @@ def stream_confirmations(spark: SparkSession, stream: DataFrame, out_dir: str) -
 
         batch = batch.persist()
         _write_batch(batch.select("block_hash", F.explode("txids").alias("txid")), f"{out_dir}/transactions", batch_id)
-        placed, runs = new_runs(cut_lineage(batch.drop("txids")))
+        _write_batch(batch.drop("txids"), f"{out_dir}/arrived", batch_id)
         batch.unpersist()
+        # Spark does not adapt plans to their data within a stream's own session, so blocks are read again outside it.
+        placed, runs = new_runs(spark.read.schema(ARRIVED).parquet(f"{out_dir}/arrived/batch={batch_id}"))
         _write_batch(placed, f"{out_dir}/blocks", batch_id)
         _write_batch(runs, f"{out_dir}/runs", batch_id)
         earlier = read_table(spark, f"{out_dir}/links", LINKS).where(F.col("batch") < batch_id).drop("batch")

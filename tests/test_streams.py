@@ -145,3 +145,12 @@ def test_state_has_no_more_parts_than_cores_can_use(spark, scratch):
         daily = archive_stream.stream_daily_totals(spark, archive_stream.read_archive_stream(spark, scratch, ("archive",)), out)
     assert [r.n_blocks for r in daily.collect()] == [1]
     assert len([name for name in os.listdir(f"{out}/_checkpoint/state/0") if name.isdigit()]) == 2 * cores
+
+
+def test_blocks_are_placed_with_adaptive_plans(spark, scratch, monkeypatch):
+    used, new_runs = [], confirmations.new_runs
+    monkeypatch.setattr(confirmations, "new_runs",
+                        lambda blocks: used.append(blocks.sparkSession.conf.get("spark.sql.adaptive.enabled")) or new_runs(blocks))
+    add_file(spark, scratch, "archive", [(r,) for r in tree_of_blocks(2, 3)], "raw binary")
+    confirmations.stream_confirmations(spark, archive_stream.read_archive_stream(spark, scratch, ("archive",)), os.path.join(scratch, "out"))
+    assert used == ["true"]
