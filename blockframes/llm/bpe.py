@@ -34,6 +34,8 @@ from .text_arrays import slices
 
 #: Distinct words remembered between the batches of a task.
 REMEMBERED = 400_000
+#: New words taken through the merges at once. Working arrays and lists take about 700 bytes for each.
+LEARNED = 150_000
 #: Pairs looked up at once when the index is first filled.
 FILED = 500_000
 VOCABULARY = "word_bpe_49k.json"
@@ -180,8 +182,6 @@ class Encoder:
 
     def learn(self, words: list[bytes]) -> None:
         """Find the tokens of new words, which hold no ASCII white space."""
-        if len(self.number) + len(words) > REMEMBERED:
-            self._forget()
         parts: list[tuple[int, str | int]] = []  # word number, and a text or a special token
         for k, word in enumerate(w.decode() for w in words):
             if self.special and "<" in word or self.special and self.special.search(word):
@@ -223,8 +223,10 @@ class Encoder:
                 new.update(text.split())
         if len(self.number) + len(new) > REMEMBERED:
             self._forget()
-        self.learn([w for w in new if w not in self.number])
+        words = [w for w in new if w not in self.number]
         del new
+        for k in range(0, len(words), LEARNED):
+            self.learn(words[k:k + LEARNED])
         for a, b in parts:
             words = [text.split() for text in texts[a:b].to_pylist()]
             number = np.fromiter((self.number[w] for some in words for w in some), np.int64)

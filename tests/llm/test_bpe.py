@@ -41,6 +41,18 @@ def test_forgetting_words_changes_nothing(path, monkeypatch):
     assert [t.to_pylist() for x in texts for _, _, t in encoder.encode(x)] == expected
 
 
+def test_new_words_are_learned_in_bounded_groups(path, monkeypatch):
+    vocabulary = bpe.load_vocabulary(path)
+    texts = pa.array([prose(k, 50) for k in range(4)])
+    expected = [t.to_pylist() for _, _, t in bpe.Encoder(vocabulary).encode(texts)]
+    sizes, learn = [], bpe.Encoder.learn
+    monkeypatch.setattr(bpe.Encoder, "learn", lambda self, words: sizes.append(len(words)) or learn(self, words))
+    monkeypatch.setattr(bpe, "LEARNED", 7)
+    monkeypatch.setattr(bpe, "REMEMBERED", 10)
+    assert [t.to_pylist() for _, _, t in bpe.Encoder(vocabulary).encode(texts)] == expected
+    assert len(sizes) > 2 and max(sizes) == 7
+
+
 def test_documents_keep_their_ids(spark, path):
     rows = odd_rows()
     found = bpe.with_tokens(documents(spark, rows), bpe.load_vocabulary(path), decoded=True).collect()
