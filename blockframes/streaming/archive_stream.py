@@ -83,9 +83,15 @@ def state_parts(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """:func:`state_parts` for queries that keep their state in RocksDB, so it may outgrow the executors' memory."""
-    with state_parts(spark), setting(spark, "spark.sql.streaming.stateStore.providerClass",
-                                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"):
+    """:func:`state_parts` for queries that keep their state in RocksDB, so it may outgrow the executors' memory.
+
+    A batch saves only what it changed, not the files of the whole state, and rows are not counted at every change.
+    """
+    store = "spark.sql.streaming.stateStore"
+    with (state_parts(spark), setting(spark, f"{store}.providerClass",
+                                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"),
+          setting(spark, f"{store}.rocksdb.changelogCheckpointing.enabled", "true"),
+          setting(spark, f"{store}.rocksdb.trackTotalNumberOfRows", "false")):
         yield
 
 

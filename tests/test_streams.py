@@ -154,3 +154,12 @@ def test_blocks_are_placed_with_adaptive_plans(spark, scratch, monkeypatch):
     add_file(spark, scratch, "archive", [(r,) for r in tree_of_blocks(2, 3)], "raw binary")
     confirmations.stream_confirmations(spark, archive_stream.read_archive_stream(spark, scratch, ("archive",)), os.path.join(scratch, "out"))
     assert used == ["true"]
+
+
+def test_batches_save_only_changed_state(spark, scratch):
+    add_file(spark, scratch, "archive", [(block_record([coinbase(1)]),)], "raw binary")
+    out = os.path.join(scratch, "out")
+    archive_stream.stream_input_values(spark, archive_stream.read_archive_stream(spark, scratch, ("archive",)), out)
+    saved = [name for _, _, names in os.walk(f"{out}/_checkpoint/values/state") for name in names]
+    assert any(name.endswith(".changelog") for name in saved)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", None) is None
